@@ -42,7 +42,9 @@ def numeral(c: Column | str, trim: bool = True) -> Column:
 def iso_date(c: Column | str) -> Column:
     """The text read as a ``YYYY-MM-DD`` date; null when missing or not a real date."""
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    # The pattern pins the exact shape; the plain cast then validates the calendar
+    # (no 2013-02-30) with Spark's fast date parser instead of a format parser.
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
 def decade_of(date: Column) -> Column:

@@ -211,6 +211,7 @@ def country_decade_rollup(country: DataFrame) -> DataFrame:
 def coverage_by_country_decade(country: DataFrame) -> DataFrame:
     """Readable readings and distinct months per country and decade (null country included)."""
     rows = readable_rows(country, require_country=False)
-    return rows.groupBy("Country", decade_of(F.col("date")).alias("Decade")).agg(
-        F.count(F.lit(1)).alias("readings"), F.countDistinct("dt").alias("months")
+    monthly = rows.groupBy("Country", "date").agg(F.count(F.lit(1)).alias("_n"))
+    return monthly.groupBy("Country", decade_of(F.col("date")).alias("Decade")).agg(
+        F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("months")
     )

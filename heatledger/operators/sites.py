@@ -30,10 +30,14 @@ def _readable(city: DataFrame) -> DataFrame:
 
 
 def city_year_mean(city: DataFrame) -> DataFrame:
-    """Mean per site and year, with the number of distinct months behind it."""
-    rows = _readable(city)
-    return rows.groupBy(*SITE, F.year("date").alias("Year")).agg(
-        F.avg(T).alias(T), F.countDistinct("dt").alias("months")
+    """Mean per site and year, with the number of distinct months behind it.
+
+    Rows are first summed per site and month, so the yearly step sees at most
+    twelve rows per site and year and the distinct-month count is a plain count.
+    """
+    monthly = _readable(city).groupBy(*SITE, "date").agg(F.sum(T).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    return monthly.groupBy(*SITE, F.year("date").alias("Year")).agg(
+        (F.sum("_s") / F.sum("_n")).alias(T), F.count(F.lit(1)).alias("months")
     )
 
 

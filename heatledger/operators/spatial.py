@@ -67,7 +67,8 @@ def nearest_neighbour_sites(city: DataFrame, initial_cell: float | None = None)
     pending = points.checkpoint()
     if initial_cell is None:
         n = max(candidates.count(), 1)
-        initial_cell = min(2.0, max(math.sqrt(4 * math.pi / n), 1e-6))
+        # About four candidates per cell on average: few widening rounds, few pairs.
+        initial_cell = min(2.0, max(2 * math.sqrt(4 * math.pi / n), 1e-6))
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
     results = []
