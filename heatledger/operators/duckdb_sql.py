@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch operators, used to test them.
+"""DuckDB statements of what the batch operators return, used to test them.
 
 Each constant states, over the landed tables registered as views under
 their own names, what one operator returns.  They share the same reading

@@ -68,7 +68,7 @@ def temperature_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temperature_rank_text(spark: SparkSession, root: str) -> DataFrame:
-    """The ranking on the stored temperature text, as the original reports ordered it."""
+    """The ranking on the stored temperature text, compared byte by byte (so -1.5 sorts before -12.0)."""
     raw = read_table(spark, root, "city_temps")
     readable = raw.where(cleaning.numeral(F.col("AverageTemperature")).isNotNull())
     return reports.temperature_rank(readable)

@@ -130,7 +130,7 @@ def wind_mean_table_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wind_mean_table_replace(spark: SparkSession, root: str) -> DataFrame:
-    """The original sink: each micro-batch's changed cities overwrite the whole table.
+    """The overwrite sink: each micro-batch's changed cities overwrite the whole table.
 
     The final table holds only the cities of the last micro-batch; kept to
     show, next to :func:`wind_mean_table_upsert`, what the overwrite loses.

@@ -1,9 +1,9 @@
 """Running streaming aggregates into result tables, and the message topic source.
 
-The reference behaviour wrote each micro-batch's changed rows over the whole
-result table, which loses every key the batch did not touch.  Here the
-default sink upserts the changed keys into a :class:`MergeTable`; the
-overwrite behaviour stays available as ``mode="replace"``.  Every query has its
+Writing each micro-batch's changed rows over the whole result table would
+lose every key the batch did not touch, so the default sink upserts the
+changed keys into a :class:`MergeTable`; the overwrite behaviour stays
+available as ``mode="replace"``.  Every query has its
 own checkpoint folder, so a restart resumes from the last committed offsets and
 state, and a replayed micro-batch rewrites the same batch folder.
 """

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python, plus hand-worked edge cases."""
+"""Queries without a DuckDB statement, checked against brute-force Python, plus hand-worked edge cases."""
 
 from __future__ import annotations
 
