@@ -16,6 +16,13 @@ Writing a batch replaces only that batch's folder, and Spark publishes its
 files at job commit, so replaying a micro-batch after a failure leaves the
 table exactly as a single successful write would.  Keys match null-safely
 because grouping treats null as one key.
+
+Micro-batch ``n`` is stored under ``batch_id = 2n``.  :meth:`MergeTable.compact`
+writes the resolved table after batch ``n`` under ``batch_id = 2n + 1`` and
+records that id in ``<path>/_base``; reads then filter ``batch_id >= base``,
+which Spark turns into partition pruning, so a long-running table is resolved
+from one snapshot plus the batches after it rather than from its whole log.
+A replay of batch ``n`` rewrites both of its folders with the same content.
 """
 
 from __future__ import annotations
@@ -28,6 +35,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 BATCH = "batch_id"
+BASE = "_base"
 
 
 class MergeTable:
@@ -49,14 +57,32 @@ class MergeTable:
         if self.prefer is not None:
             # Reduce the batch to one row per key before it is stored.
             out = _resolve(df, self.keys, self.prefer(df))
-        out.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+        out.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={2 * int(batch_id)}")
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Store the resolved table as of batch ``batch_id`` as the new base for reads.
+
+        The snapshot is built from folders up to the batch's own, never from the
+        snapshot folder being written, so a replayed compaction reads nothing it
+        overwrites.
+        """
+        snapshot = self.read(spark, upto=2 * int(batch_id))
+        snapshot.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={2 * int(batch_id) + 1}")
+        spark.createDataFrame([(2 * int(batch_id) + 1,)], "base long").write.mode("overwrite").parquet(f"{self.path}/{BASE}")
+
+    def _base(self, spark: SparkSession) -> int:
+        try:
+            rows = spark.read.parquet(f"{self.path}/{BASE}").collect()
+        except AnalysisException:
+            return 0
+        return int(rows[0]["base"]) if rows else 0
 
     def replace(self, df: DataFrame, batch_id: int) -> None:
         """Overwrite the whole table with ``df`` alone: the table holds only this batch's rows."""
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").partitionBy(BATCH).parquet(self.path)
+        df.withColumn(BATCH, F.lit(2 * int(batch_id)).cast("long")).write.mode("overwrite").partitionBy(BATCH).parquet(self.path)
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The resolved table: one row per key."""
+    def read(self, spark: SparkSession, schema: StructType | None = None, upto: int | None = None) -> DataFrame:
+        """The resolved table: one row per key (from stored ids up to ``upto`` when given)."""
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:
@@ -64,6 +90,11 @@ class MergeTable:
                 raise
             return spark.createDataFrame([], schema)
         cols = [c for c in log.columns if c != BATCH]
+        base = self._base(spark)
+        if base and (upto is None or base <= upto):
+            log = log.where(F.col(BATCH) >= base)
+        if upto is not None:
+            log = log.where(F.col(BATCH) <= upto)
         if self.prefer is None:
             order = F.col(BATCH)
         else:

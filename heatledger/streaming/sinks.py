@@ -56,6 +56,7 @@ def microbatch_sink(
     available_now: bool = True,
     processing_time: str | None = None,
     output_mode: str = "update",
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
     """Start ``stream`` in update mode, merging each micro-batch into ``table``.
 
@@ -64,12 +65,16 @@ def microbatch_sink(
     aggregates whose keys can merge, such as session windows) re-emits the
     whole result each batch and always replaces.  With ``available_now`` the query
     processes what the source holds and stops; otherwise it runs on
-    ``processing_time`` until stopped.
+    ``processing_time`` until stopped.  Every ``compact_every`` batches an
+    upserted table is compacted, so reads stay proportional to the table, not
+    to the number of batches.
     """
     write = table.merge if mode == "upsert" and output_mode == "update" else table.replace
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
+        if write == table.merge and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch.sparkSession, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if name:

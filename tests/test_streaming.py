@@ -89,7 +89,15 @@ def test_merge_table_upsert_and_replay(spark):
     table.merge(b2, 1)
     table.merge(b2, 1)
     assert sorted(table.read(spark).collect(), key=str) == sorted([("a", 3.0), ("b", 10.0), (None, 5.0)], key=str)
-    table.replace(b2, 2)
+    table.compact(spark, 1)
+    table.merge(spark.createDataFrame([("b", 11.0)], "k string, v double"), 2)
+    want = sorted([("a", 3.0), ("b", 11.0), (None, 5.0)], key=str)
+    assert sorted(table.read(spark).collect(), key=str) == want
+    # Replaying the compacted batch leaves the table as it was.
+    table.merge(b2, 1)
+    table.compact(spark, 1)
+    assert sorted(table.read(spark).collect(), key=str) == want
+    table.replace(b2, 3)
     assert sorted(table.read(spark).collect(), key=str) == sorted([("a", 3.0), (None, 5.0)], key=str)
 
 
