@@ -15,7 +15,7 @@ class Memo:
     bounded however many distinct arguments a task meets.
     """
 
-    def __init__(self, func: Callable[[list], list], limit: int = 12_000_000) -> None:
+    def __init__(self, func: Callable[[list], list], limit: int = 8_000_000) -> None:
         self.func, self.limit, self.size = func, limit, 0
         self.table: dict[Any, Any] = {}
 
@@ -30,7 +30,7 @@ class Memo:
         return self.table.__getitem__
 
 
-def portions(texts: Iterable, characters: int = 1_000_000) -> Iterator[list[str]]:
+def portions(texts: Iterable, characters: int = 500_000) -> Iterator[list[str]]:
     """The texts of a batch in order, null as empty, in lists that end once they hold so many characters."""
     held: list[str] = []
     size = 0
