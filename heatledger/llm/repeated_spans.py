@@ -185,6 +185,17 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     return joined.withColumn("_removed", removed(F.col(text), F.col("_spans"))).withColumns(names).drop("_key", "_spans", "_removed")
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` cut down to what ``remove_repeats`` leaves; a character that was cut apart goes too."""
+
+    @F.arrow_udf("string")
+    def decoded(kept: pa.Array) -> pa.Array:
+        return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+
+    cleaned = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text")))
+    return cleaned.select(*docs.columns)
+
+
 def span_report(docs: DataFrame) -> DataFrame:
     """What leaves each document of ``docs`` (doc_id, text): doc_id, n_bytes, n_removed, n_spans and kept_sha256."""
     cleaned = remove_repeats(docs.select("doc_id", "text"))

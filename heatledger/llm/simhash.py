@@ -135,6 +135,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_one_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: the first row of each group stays, with all its columns.
+
+    Groups are those of ``near_duplicates``; texts without words form one.  The rows are written once to the shared folder,
+    where their numbers stay fixed.
+    """
+    path = run_dir(docs.sparkSession, "simhash")
+    docs.withColumns({"_row": F.monotonically_increasing_id(), "_fingerprint": fingerprint("text", shingle)}).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    grouped = with_components(rows.select(F.col("_row").alias("doc_id"), F.col("_fingerprint").alias("fingerprint")), radius)
+    first = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table: doc_id, fingerprint, component_id."""
     return near_duplicates(read_table(spark, root, "documents"))

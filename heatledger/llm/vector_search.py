@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from heatledger.sources.tables import read_table
 
@@ -82,14 +83,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     n_query_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
     n_blocks = max(1, math.ceil(candidates.count() / CANDIDATE_BLOCK))
 
-    def blocks(name: str, own: int, others: int) -> list[Column]:
-        # A block of one side meets every block of the other.
-        other = "candidate_block" if name == "query_block" else "query_block"
-        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(own)).alias(name)
-        return [F.col("id"), F.col("weights"), number, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other)]
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        # Each row has one block of its own side and meets every block of the other.
+        numbered = rows.withColumn(own, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_own)))
+        met = numbered.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))))
+        return met.groupBy("query_block", "candidate_block")
 
-    left = queries.select(blocks("query_block", n_query_blocks, n_blocks)).groupBy("query_block", "candidate_block")
-    right = candidates.select(blocks("candidate_block", n_blocks, n_query_blocks)).groupBy("query_block", "candidate_block")
+    left = dealt(queries, "query_block", n_query_blocks, "candidate_block", n_blocks)
+    right = dealt(candidates, "candidate_block", n_blocks, "query_block", n_query_blocks)
     best = left.cogroup(right).applyInArrow(lambda q, c: _best(q, c, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
