@@ -14,11 +14,13 @@ from __future__ import annotations
 import json
 import os
 import uuid
-import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,10 @@ from heatledger.sources.tables import read_table, run_dir
 BLOCK_IDS = 1_000_000
 #: Bytes of blocks that one task reads.
 TASK_BYTES = 16 << 20
-INDEX = pa.schema([("part", pa.int32()), ("file", pa.string()), ("at", pa.int64()), ("bytes", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64())])
+INDEX = pa.schema([("part", pa.int64()), ("file", pa.string()), ("at", pa.int64()), ("bytes", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64())])
+STAGED = pa.schema([("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("ids", pa.large_binary())])
+#: Size of the table of known words; most of the work is encoding words that aren't in it.
+MEMO_CHARACTERS = 30_000_000
 HEADER = np.dtype([("docs", "<i8"), ("ids", "<i8"), ("words", "<i8")])
 
 
@@ -42,109 +47,127 @@ class WordTokenizer:
     def __init__(self, definition: str, end_id: int) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.memo = Memo(self._encode)
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        self.memo = Memo(self._encode, MEMO_CHARACTERS)
+        parts = json.loads(definition)
+        split = _split_step(parts)
+        if split is None:
+            raise ValueError("this tokenizer encodes white space; words can't be encoded one by one")
+        self.model, self.pieces = self.tokenizer.model, regex.compile(split["pattern"]["Regex"])
+        self.added = [token["content"] for token in parts["added_tokens"]]
+        steps = (parts["normalizer"] or {}).get("normalizers", [])
+        # NFC and white space don't touch a word of visible ASCII, so such words may go to the model at once.
+        self.direct = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
+
+    def _encode(self, keys: list[bytes]) -> list[bytes]:
+        words = [key.decode() for key in keys]
+        ids: dict[str, list[int]] = {}
+        others = []
+        tokenize, cut = self.model.tokenize, self.pieces.findall
+        for word in words:
+            if self.direct and word.isascii() and word.isprintable() and not ("<" in word and any(a in word for a in self.added)):
+                lower = word.lower()
+                ids[word] = [token.id for piece in ((lower,) if lower.isalpha() else cut(lower)) for token in tokenize(piece)]
+            else:
+                others.append(word)
+        ids.update((word, e.ids) for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True))
+        return [array("I", ids[word]).tobytes() for word in words]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]  # at ASCII white space
-        ids_of = self.memo.learn(word for words in split for word in words)
+        ids_of = self.memo.learn(chain.from_iterable(split))
         return [b"".join(map(ids_of, words)) + self.end for words in split]
 
 
-def drops_white_space(definition: str) -> bool:
-    """Whether a tokenizer encodes the words between white space independently of each other."""
-    pre = json.loads(definition)["pre_tokenizer"] or {}
-    steps = pre.get("pretokenizers", [pre])
-    return any(s.get("type") == "Split" and s["behavior"] == "Removed" and s["invert"] for s in steps)
-
-
-def id_counts(docs: DataFrame, definition: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all documents, the end id included; one number per vocabulary entry."""
-    size = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize, total = WordTokenizer(definition, end_id), np.zeros(size, np.int64)
-        for batch in batches:
-            for texts in portions(batch.column(0)):
-                total += np.bincount(np.frombuffer(b"".join(tokenize(texts)), "<u4"), minlength=size)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
-
-    rows = docs.select("text").mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size, np.int64)
-    counts[rows["id"].to_numpy(np.int64)] = rows["n"]
-    return counts
+def _split_step(definition: dict) -> dict | None:
+    """The step that cuts texts into pieces and drops the white space between them, if the tokenizer has one."""
+    pre = definition["pre_tokenizer"] or {}
+    return next((s for s in pre.get("pretokenizers", [pre]) if s.get("type") == "Split" and s["behavior"] == "Removed" and s["invert"]), None)
 
 
 def write_archive(docs: DataFrame, folder: str, definition: str, end_id: int) -> None:
     """Writes ``docs`` (doc_id, text) below ``folder``: ``ids/*.bin``, ``lengths.bin`` and the index ``index.parquet``.
 
     Documents without an id come first.  Equal ids are ordered by a hash of their texts; equal rows are
-    interchangeable.  ``folder`` must be new and reachable by all tasks.
+    interchangeable.  ``folder`` must be new and reachable by all tasks.  The sorted documents are tokenised once, into
+    compressed staging files; with the counts of all ids known, these are coded and then deleted.
     """
-    if not drops_white_space(definition):
-        raise ValueError("this tokenizer encodes white space; words can't be encoded one by one")
-    lengths = huffman.code_lengths(id_counts(docs, definition, end_id))
+    spark, size = docs.sparkSession, max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
     store, path = open_store(folder)
     store.create_dir(f"{path}/ids")
-    with store.open_output_stream(f"{path}/lengths.bin") as file:
-        file.write(lengths.tobytes())
+    store.create_dir(f"{path}/staged")
 
-    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize, codes = WordTokenizer(definition, end_id), huffman.canonical_codes(lengths)
-        part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.bin"
-        store, path = open_store(f"{folder}/ids")
-        rows: dict[str, list] = {k: [] for k in ("part", "file", "at", "bytes", "ids_before", "n_ids")}
-        doc_ids: list = []
-        texts_ids: list[bytes] = []
-        with store.open_output_stream(f"{path}/{name}") as file:
+    def staged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenize, times = WordTokenizer(definition, end_id), np.zeros(size, np.int64)
+        store, path = open_store(f"{folder}/staged")
+        name, doc_ids, ids = uuid.uuid4().hex, [], []
+        with store.open_output_stream(f"{path}/{name}", compression=None) as file, pa.ipc.new_stream(file, STAGED, options=pa.ipc.IpcWriteOptions(compression="zstd")) as blocks:
 
             def end_block() -> None:
-                data, n_ids = block(doc_ids, texts_ids, lengths, codes)
-                before = rows["ids_before"][-1] + rows["n_ids"][-1] if rows["part"] else 0
-                for key, value in zip(rows, (part, name, file.tell(), len(data), before, n_ids), strict=True):
-                    rows[key].append(value)
-                file.write(data)
+                counts = np.array([len(i) // 4 for i in ids], np.int64)
+                joined = np.frombuffer(b"".join(ids), "<u4")
+                np.add(times, np.bincount(joined, minlength=size), out=times)
+                narrow = joined.astype("<u2" if size <= 1 << 16 else "<u4").tobytes()
+                blocks.write_batch(pa.record_batch([pa.array([doc_ids], pa.list_(pa.int64())), pa.array([counts]), pa.array([narrow], pa.large_binary())], schema=STAGED))
                 doc_ids.clear()
-                texts_ids.clear()
+                ids.clear()
 
             held = 0
             for batch in batches:
                 keys = iter(batch.column(0).to_pylist())
                 for texts in portions(batch.column(1)):
-                    for ids in tokenize(texts):
+                    for coded in tokenize(texts):
                         doc_ids.append(next(keys))
-                        texts_ids.append(ids)
-                        held += len(ids) // 4
+                        ids.append(coded)
+                        held += len(coded) // 4
                         if held >= BLOCK_IDS:
                             end_block()
                             held = 0
             if doc_ids:
                 end_block()
-        yield pa.RecordBatch.from_pydict(rows, INDEX)
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "staged": [name], "used": [used], "times": [times[used]]})
 
     order = ["doc_id", "tie", "row"]
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("row"))
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    ordered.mapInArrow(written, "part int, file string, at long, bytes long, ids_before long, n_ids long").write.parquet(f"{folder}/index.parquet")
+    ordered.mapInArrow(staged, "part long, staged string, used array<long>, times array<long>").write.parquet(f"{folder}/staged.parquet")
+    parts = spark.read.parquet(f"{folder}/staged.parquet")
 
+    # One number per vocabulary entry.
+    totals = parts.select(F.explode(F.arrays_zip("used", "times")).alias("c")).groupBy("c.used").agg(F.sum("c.times").alias("n")).toPandas()
+    counts = np.zeros(size, np.int64)
+    counts[totals["used"].to_numpy(np.int64)] = totals["n"]
+    lengths = huffman.code_lengths(counts)
+    with store.open_output_stream(f"{path}/lengths.bin") as file:
+        file.write(lengths.tobytes())
 
-def block(doc_ids: list, texts_ids: list[bytes], lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, int]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = huffman.canonical_codes(lengths)
+        store, path = open_store(folder)
+        for batch in batches:
+            for part, staged_name in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                name, before, rows = f"{uuid.uuid4().hex}.bin", 0, []
+                with store.open_input_stream(f"{path}/staged/{staged_name}", compression=None) as source, store.open_output_stream(f"{path}/ids/{name}", compression=None) as file:
+                    for staged_block in pa.ipc.open_stream(source):
+                        data, n_ids = block(staged_block.column(0)[0].values, staged_block.column(1)[0].values.to_numpy(), np.frombuffer(staged_block.column(2)[0].as_buffer(), "<u2" if size <= 1 << 16 else "<u4"), lengths, codes)
+                        rows.append((part, name, file.tell(), len(data), before, n_ids))
+                        file.write(data)
+                        before += n_ids
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), INDEX.types, strict=True)], schema=INDEX)
+
+    n_parts = max(1, parts.count())
+    spread = parts.select("part", "staged").repartition(n_parts)
+    spread.mapInArrow(coded, "part long, file string, at long, bytes long, ids_before long, n_ids long").write.parquet(f"{folder}/index.parquet")
+    store.delete_dir(f"{path}/staged")
+
+
+def block(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, int]:
     """One block of the file format, and its number of ids."""
-    ids = np.frombuffer(b"".join(texts_ids), "<u4")
     words, checkpoints = huffman.pack(ids, lengths, codes)
     header = np.array([(len(doc_ids), len(ids), len(words))], HEADER)
-    parts = [
-        header,
-        np.array([d or 0 for d in doc_ids], "<i8"),
-        np.array([d is not None for d in doc_ids], "u1"),
-        np.array([len(i) // 4 for i in texts_ids], "<i8"),
-        checkpoints.astype("<i8"),
-        words,
-    ]
+    present = np.array(doc_ids.is_valid(), "u1")
+    parts = header, doc_ids.fill_null(0).to_numpy().astype("<i8"), present, counts.astype("<i8"), checkpoints.astype("<i8"), words
     return b"".join(p.tobytes() for p in parts), len(ids)
 
 
