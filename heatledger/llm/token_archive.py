@@ -31,13 +31,13 @@ from heatledger.llm.common import Memo, open_store, portions, read_local_file
 from heatledger.sources.tables import read_table, run_dir
 
 #: Ids after which a block ends; a longer document makes a longer block.
-BLOCK_IDS = 1_000_000
+BLOCK_IDS = 250_000
 #: Bytes of blocks that one task reads.
 TASK_BYTES = 16 << 20
 INDEX = pa.schema([("part", pa.int64()), ("file", pa.string()), ("at", pa.int64()), ("bytes", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64())])
 STAGED = pa.schema([("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("ids", pa.large_binary())])
 #: Size of the table of known words; most of the work is encoding words that aren't in it.
-MEMO_CHARACTERS = 30_000_000
+MEMO_CHARACTERS = 16_000_000
 HEADER = np.dtype([("docs", "<i8"), ("ids", "<i8"), ("words", "<i8")])
 
 
