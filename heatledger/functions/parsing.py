@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits with an optional fraction, optional
 # exponent.  Text such as NA, NaN, Infinity or comma decimals does not match.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar date written as YYYY-MM-DD.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A coordinate as the landed tables write it: an unsigned numeral and a
 # hemisphere letter, e.g. 57.05N or 120.33W.
-COORDINATE = r"^([0-9]+(\.[0-9]+)?)([A-Za-z]?)$"
+COORDINATE = r"^([0-9]+(\.[0-9]+)?)([A-Za-z]?)\z"
 
 
 def _col(c: Column | str) -> Column:

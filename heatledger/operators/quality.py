@@ -21,8 +21,8 @@ PRESSURE_RANGE = (870.0, 1085.0)
 HUMIDITY_RANGE = (0.0, 100.0)
 MAX_WIND = 50.0
 
-LATITUDE = r"^[0-9]+(\.[0-9]+)?[NS]$"
-LONGITUDE = r"^[0-9]+(\.[0-9]+)?[EW]$"
+LATITUDE = r"^[0-9]+(\.[0-9]+)?[NS]\z"
+LONGITUDE = r"^[0-9]+(\.[0-9]+)?[EW]\z"
 
 
 def quarantine_bad_temperatures(city: DataFrame, bounds: tuple[float, float] = TEMPERATURE_RANGE) -> DataFrame:

@@ -20,10 +20,6 @@ from heatledger.functions import century_index, decade_of, drop_last_char, iso_d
 from heatledger.operators.ranking import rank_within
 
 
-def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("_date", iso_date(F.col("dt")))
-
-
 def _year_range_prefilter(lo: int, hi: int):
     """A plain string range on ``dt`` implied by ``lo <= year(dt) <= hi`` for valid dates.
 

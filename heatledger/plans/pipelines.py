@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators import cleaning, quality, reports
-from heatledger.sources.csv import csv_scan, land_raw
+from heatledger.sources.csv import csv_scan, land_raw, write_raw
 from heatledger.sources.tables import read_table, run_dir, write_table
 from heatledger.streaming.decode import message_decode_errors as decode_errors
 from heatledger.streaming.publish import encode_messages, write_topic
@@ -79,7 +79,7 @@ def batch_pipeline(spark: SparkSession, root: str, zones: str, target: dict) ->
     with identical content.
     """
     raw_root, clean_root = f"{zones}/raw", f"{zones}/clean"
-    land_raw_zone_to(spark, root, raw_root).collect()
+    write_raw({n: read_table(spark, root, n) for n in DATASETS}, raw_root)
     cleaned = {d: clean_zone_to(spark, raw_root, clean_root, d) for d in DATASETS}
     counts = []
     for name, (dataset, report) in REPORTS.items():
@@ -98,7 +98,7 @@ def land_raw_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def _clean_job(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     zones = run_dir(spark, f"clean_{dataset}")
-    land_raw(spark, {dataset: read_table(spark, root, dataset)}, f"{zones}/raw").collect()
+    write_raw({dataset: read_table(spark, root, dataset)}, f"{zones}/raw")
     return clean_zone_to(spark, f"{zones}/raw", f"{zones}/clean", dataset)
 
 

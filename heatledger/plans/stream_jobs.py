@@ -9,8 +9,7 @@ folder, and returns the table's final content.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,23 +25,27 @@ from heatledger.streaming.sinks import message_source, microbatch_sink
 TOPIC = "weather_messages"
 CITY = "weather_city_name"
 
-# How many arrival-ordered files a recorded topic is replayed as, when a job
-# needs several micro-batches.
-REPLAY_FILES = 4
+# Instalments in which a recorded topic arrives, when a job needs several micro-batches.
+INSTALMENTS = 4
 
 
-def replay_topic(spark: SparkSession, root: str, folder: str, files: int = REPLAY_FILES) -> dict:
-    """Write the recorded topic as ``files`` Parquet files cut by arrival order.
+def instalments(spark: SparkSession, root: str, folder: str, number: int = INSTALMENTS) -> Iterator[dict]:
+    """Let the recorded topic arrive in ``folder``, one stretch of arrival time after another.
 
-    Read back with one file per trigger, the files arrive as successive
-    micro-batches, as a live topic would deliver them.  Returns the source
-    description for :func:`message_source`.
+    Each step appends the messages of the next stretch, written in parallel, and yields the source description for
+    :func:`message_source`.  A query that drains the source between two steps meets each stretch as one micro-batch,
+    whatever order the files of a stretch have.  Messages without an arrival time come first.
     """
     msgs = read_table(spark, root, TOPIC)
-    msgs.repartitionByRange(files, "timestamp", "partition", "offset").sortWithinPartitions(
-        "timestamp", "partition", "offset"
-    ).write.mode("overwrite").parquet(folder)
-    return {"format": "files", "path": folder, "max_files_per_trigger": 1}
+    at = F.coalesce(F.unix_micros("timestamp"), F.lit(-1))
+    first, last = msgs.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    first, last = first or 0, last or 0
+    borders = [first + (last - first) * i // number for i in range(1, number)]
+    for low, high in zip([None, *borders], [*borders, None], strict=True):
+        stretch = msgs if low is None else msgs.where(at >= low)
+        stretch = stretch if high is None else stretch.where(at < high)
+        stretch.write.mode("append").parquet(folder)
+        yield {"format": "files", "path": folder}
 
 
 def _await(q: StreamingQuery) -> None:
@@ -52,25 +55,33 @@ def _await(q: StreamingQuery) -> None:
 
 
 def run_aggregate(
-    spark: SparkSession,
     source: DataFrame,
     build: Callable[[DataFrame], DataFrame],
     keys: list[str],
     work: str,
     mode: str = "upsert",
     output_mode: str = "update",
-) -> DataFrame:
-    """Decode ``source``, aggregate it with ``build`` and keep the result in a table under ``work``."""
+) -> MergeTable:
+    """Decode the messages that ``source`` holds beyond the last run, aggregate them with ``build`` and keep the result.
+
+    Table and progress lie under ``work``; another call with the same folder carries on from there.
+    """
     table = MergeTable(f"{work}/table", keys)
-    stream = build(decode_observations(source))
-    q = microbatch_sink(stream, table, f"{work}/checkpoint", mode=mode, output_mode=output_mode)
-    _await(q)
-    return table.read(spark)
+    _await(microbatch_sink(build(decode_observations(source)), table, f"{work}/checkpoint", mode=mode, output_mode=output_mode))
+    return table
 
 
 def _single(spark: SparkSession, root: str, label: str, build, keys, output_mode: str = "update") -> DataFrame:
     work = run_dir(spark, label)
-    return run_aggregate(spark, read_table_stream(spark, root, TOPIC), build, keys, work, output_mode=output_mode)
+    return run_aggregate(read_table_stream(spark, root, TOPIC), build, keys, work, output_mode=output_mode).read(spark)
+
+
+def _by_instalments(spark: SparkSession, root: str, label: str, build, keys, mode: str = "upsert") -> DataFrame:
+    """Run the query anew after each instalment of the topic, on one checkpoint and table."""
+    work = run_dir(spark, label)
+    for source in instalments(spark, root, f"{work}/topic"):
+        table = run_aggregate(message_source(spark, source), build, keys, work, mode=mode)
+    return table.read(spark)
 
 
 def running_wind_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -91,13 +102,11 @@ def sliding_pressure_max_watermarked(spark: SparkSession, root: str) -> DataFram
     The watermark bounds the window state; messages more than an hour behind
     the newest event time seen in an earlier micro-batch are dropped.
     """
-    work = run_dir(spark, "sliding_pressure_max_watermarked")
-    source = message_source(spark, replay_topic(spark, root, f"{work}/topic"))
 
     def build(obs: DataFrame) -> DataFrame:
         return aggregates.sliding_pressure_max(obs, watermark="1 hour")
 
-    return run_aggregate(spark, source, build, ["window", CITY], work)
+    return _by_instalments(spark, root, "sliding_pressure_max_watermarked", build, ["window", CITY])
 
 
 def hourly_temperature_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -118,15 +127,9 @@ def dedup_weather_messages(spark: SparkSession, root: str) -> DataFrame:
     return table.read(spark)
 
 
-def _wind_table(spark: SparkSession, root: str, mode: str, label: str) -> DataFrame:
-    work = run_dir(spark, label)
-    source = message_source(spark, replay_topic(spark, root, f"{work}/topic"))
-    return run_aggregate(spark, source, aggregates.running_wind_mean, [CITY], work, mode=mode)
-
-
 def wind_mean_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Running wind means upserted per micro-batch: cities a batch did not touch keep their rows."""
-    return _wind_table(spark, root, "upsert", "wind_mean_table_upsert")
+    return _single(spark, root, "wind_mean_table_upsert", aggregates.running_wind_mean, [CITY])
 
 
 def wind_mean_table_replace(spark: SparkSession, root: str) -> DataFrame:
@@ -135,58 +138,58 @@ def wind_mean_table_replace(spark: SparkSession, root: str) -> DataFrame:
     The final table holds only the cities of the last micro-batch; kept to
     show, next to :func:`wind_mean_table_upsert`, what the overwrite loses.
     """
-    return _wind_table(spark, root, "replace", "wind_mean_table_replace")
+    return _by_instalments(spark, root, "wind_mean_table_replace", aggregates.running_wind_mean, [CITY], mode="replace")
 
 
-def pressure_windows_restart(spark: SparkSession, root: str, stop_after_batches: int = 2) -> DataFrame:
-    """Run the sliding pressure query, stop it part way, restart it from its checkpoint, and finish.
+def pressure_windows_restart(spark: SparkSession, root: str) -> DataFrame:
+    """The sliding pressure query, stopped after each part of the topic and started again from its checkpoint."""
+    return _by_instalments(spark, root, "pressure_windows_restart", aggregates.sliding_pressure_max, ["window", CITY])
 
-    The first run uses a processing-time trigger and is stopped once it has
-    committed ``stop_after_batches`` micro-batches (possibly mid-batch); the
-    second run resumes from the same checkpoint and drains the topic.
+
+# The running aggregates that the streaming job keeps: result table -> (query, keys).
+RUNNING = {
+    "running_wind_mean": (aggregates.running_wind_mean, [CITY]),
+    "running_humidity_max": (aggregates.running_humidity_max, [CITY]),
+    "sliding_pressure_max": (aggregates.sliding_pressure_max, ["window", CITY]),
+}
+
+
+def stream_pipeline(spark: SparkSession, source: DataFrame, target: str, checkpoints: str) -> DataFrame:
+    """The whole streaming job: three running aggregates at once over one topic, each upserting its table under ``target``.
+
+    Every query has its own checkpoint under ``checkpoints``.  A run reads what no earlier run with these folders has
+    read, and ends when it has read everything there.  Returns one row per table: table, messages read, rows held.
     """
-    work = run_dir(spark, "pressure_windows_restart")
-    src = replay_topic(spark, root, f"{work}/topic")
-    table = MergeTable(f"{work}/table", ["window", CITY])
-    ckpt = f"{work}/checkpoint"
-
-    def start(available_now: bool) -> StreamingQuery:
-        stream = aggregates.sliding_pressure_max(decode_observations(message_source(spark, src)))
-        return microbatch_sink(stream, table, ckpt, available_now=available_now, processing_time="0 seconds")
-
-    first = start(available_now=False)
-    deadline = time.monotonic() + 600
-    while first.isActive and time.monotonic() < deadline:
-        progress = first.lastProgress
-        if progress and progress.get("batchId", -1) >= stop_after_batches - 1:
-            break
-        time.sleep(0.2)
-    first.stop()
-    _await(start(available_now=True))
-    return table.read(spark)
+    tables = {name: MergeTable(f"{target}/{name}", keys) for name, (_, keys) in RUNNING.items()}
+    queries = {
+        name: microbatch_sink(build(decode_observations(source)), tables[name], f"{checkpoints}/{name}") for name, (build, _) in RUNNING.items()
+    }
+    for query in queries.values():
+        _await(query)
+    read = {name: sum(progress["numInputRows"] for progress in query.recentProgress) for name, query in queries.items()}
+    return spark.createDataFrame([(n, read[n], tables[n].read(spark).count()) for n in RUNNING], "table string, messages bigint, rows bigint")
 
 
 def stream_aggregates_run(spark: SparkSession, root: str) -> DataFrame:
-    """The three running aggregates at once on one topic, each with its own checkpoint and table."""
+    """The streaming job over the whole recorded topic; rows per result table."""
     work = run_dir(spark, "stream_aggregates_run")
-    src = replay_topic(spark, root, f"{work}/topic")
-    jobs = {
-        "running_wind_mean": (aggregates.running_wind_mean, [CITY]),
-        "running_humidity_max": (aggregates.running_humidity_max, [CITY]),
-        "sliding_pressure_max": (aggregates.sliding_pressure_max, ["window", CITY]),
-    }
-    tables, queries = {}, []
-    for name, (build, keys) in jobs.items():
-        tables[name] = MergeTable(f"{work}/{name}/table", keys)
-        stream = build(decode_observations(message_source(spark, src)))
-        queries.append(microbatch_sink(stream, tables[name], f"{work}/{name}/checkpoint", name=name))
-    for q in queries:
-        _await(q)
-    counts = [tables[n].read(spark).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows") for n in jobs]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return stream_pipeline(spark, read_table_stream(spark, root, TOPIC), f"{work}/tables", f"{work}/checkpoints").select("table", "rows")
+
+
+def stream_aggregates_resume(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming job started again after each month of messages, carrying on from where the last run ended.
+
+    Returns month, table, the messages that the run read and the rows that the table then holds.
+    """
+    work, topic = run_dir(spark, "stream_aggregates_resume"), read_table(spark, root, TOPIC)
+    month = F.substring(F.to_csv(F.struct("timestamp"), {"timeZone": "UTC", "timestampFormat": "yyyy-MM"}), 1, 7)
+    runs = None
+    for (name,) in topic.where("timestamp IS NOT NULL").select(month.alias("month")).distinct().orderBy("month").collect():
+        topic.where(month == name).write.mode("append").parquet(f"{work}/topic")
+        source = message_source(spark, {"format": "files", "path": f"{work}/topic"})
+        run = stream_pipeline(spark, source, f"{work}/tables", f"{work}/checkpoints").select(F.lit(name).alias("month"), "*")
+        runs = run if runs is None else runs.union(run)
+    return runs if runs is not None else spark.createDataFrame([], "month string, table string, messages bigint, rows bigint")
 
 
 def latest_reading_upsert(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:

@@ -68,7 +68,10 @@ class MergeTable:
         """
         snapshot = self.read(spark, upto=2 * int(batch_id))
         snapshot.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={2 * int(batch_id) + 1}")
-        spark.createDataFrame([(2 * int(batch_id) + 1,)], "base long").write.mode("overwrite").parquet(f"{self.path}/{BASE}")
+        self._set_base(spark, 2 * int(batch_id) + 1)
+
+    def _set_base(self, spark: SparkSession, base: int) -> None:
+        spark.createDataFrame([(base,)], "base long").write.mode("overwrite").parquet(f"{self.path}/{BASE}")
 
     def _base(self, spark: SparkSession) -> int:
         try:
@@ -78,8 +81,9 @@ class MergeTable:
         return int(rows[0]["base"]) if rows else 0
 
     def replace(self, df: DataFrame, batch_id: int) -> None:
-        """Overwrite the whole table with ``df`` alone: the table holds only this batch's rows."""
-        df.withColumn(BATCH, F.lit(2 * int(batch_id)).cast("long")).write.mode("overwrite").partitionBy(BATCH).parquet(self.path)
+        """Make ``df`` alone the whole table: reads begin with this batch's rows, of which there may be none."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={2 * int(batch_id)}")
+        self._set_base(df.sparkSession, 2 * int(batch_id))
 
     def read(self, spark: SparkSession, schema: StructType | None = None, upto: int | None = None) -> DataFrame:
         """The resolved table: one row per key (from stored ids up to ``upto`` when given)."""

@@ -33,16 +33,18 @@ OBSERVATION_FIELDS = [
     ("weather_icon", "string"),
 ]
 
-OBSERVATION_DDL = ", ".join(f"{n} {t.upper()}" for n, t in OBSERVATION_FIELDS)
-
 # A message timestamp: date, time, optional fraction, optional zone offset.
-MESSAGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)?$"
-
-# Quoted sections of a CSV line, used to count field separators outside quotes.
-_QUOTED = r'"([^"]|"")*"'
+MESSAGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)?\z"
 
-_TEXT_SCHEMA = ", ".join(f"f{i} STRING" for i in range(len(OBSERVATION_FIELDS)))
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The parser fills the last column for lines that don't hold exactly as many fields as the schema.
+_TEXT_SCHEMA = ", ".join(f"f{i} STRING" for i in range(len(OBSERVATION_FIELDS))) + ", wrong_count STRING"
+_CSV_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "escape": '"',
+    "columnNameOfCorruptRecord": "wrong_count",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def message_text(value: Column) -> Column:
@@ -51,22 +53,18 @@ def message_text(value: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The first 16 CSV fields of ``text`` as a struct ``f0..f15`` of strings (empty -> null)."""
+    """The first 16 CSV fields of ``text`` as a struct ``f0..f15`` of strings (empty -> null), and ``wrong_count``."""
     return F.from_csv(text, _TEXT_SCHEMA, _CSV_OPTIONS)
 
 
-def field_count(text: Column) -> Column:
-    """Number of CSV fields in ``text``: separators outside quotes, plus one."""
-    unquoted = F.regexp_replace(text, _QUOTED, "q")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
-
-
 def typed_field(raw: Column, kind: str) -> Column:
     """Apply a field's type: numerals to doubles, times to timestamps, text unchanged."""
     if kind == "double":
         return F.when(raw.rlike(DECIMAL_NUMERAL), raw.cast("double"))
     if kind == "timestamp":
-        return F.when(raw.rlike(MESSAGE_TIME), raw.try_cast("timestamp"))
+        # A time without an offset is UTC, whatever the session's time zone.
+        zoned = F.when(raw.rlike(r"([+-][0-9]{2}:[0-9]{2}|Z)\z"), raw).otherwise(F.concat(raw, F.lit("+00:00")))
+        return F.when(raw.rlike(MESSAGE_TIME), zoned.try_cast("timestamp"))
     return raw
 
 
@@ -102,5 +100,7 @@ def message_decode_errors(messages: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for i, (_, kind) in enumerate(OBSERVATION_FIELDS):
         bad = bad | F.coalesce(bad_field(F.col(f"_f.f{i}"), kind), F.lit(False))
-    reason = F.when(field_count(F.col("value")) != len(OBSERVATION_FIELDS), F.lit("field_count")).when(bad, F.lit("bad_value"))
+    # The parser takes an empty line for a whole record of nulls.
+    miscounted = F.col("_f.wrong_count").isNotNull() | (F.col("value") == "")
+    reason = F.when(miscounted, F.lit("field_count")).when(bad, F.lit("bad_value"))
     return parsed.select("partition", "offset", "value", reason.alias("reason")).where(F.col("reason").isNotNull())

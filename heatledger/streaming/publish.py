@@ -28,8 +28,7 @@ def _field(df: DataFrame, name: str) -> Column:
     kind = df.schema[name].dataType
     if isinstance(kind, TimestampType):
         # The instant in UTC to the microsecond, whatever the session time zone.
-        utc = F.to_utc_timestamp(c, F.current_timezone())
-        text = F.concat(F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+        text = F.to_csv(F.struct(c), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"})
     elif isinstance(kind, StringType):
         text = _quote(c)
     else:

@@ -10,6 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from heatledger.plans import pipelines
+from heatledger.sources.csv import csv_scan, land_raw
 from heatledger.sources.tables import read_table
 from heatledger.streaming.decode import OBSERVATION_FIELDS, decode_observations, message_decode_errors
 from heatledger.streaming.publish import encode_messages
@@ -113,3 +114,48 @@ def test_publish_orders_each_city_by_time(spark, sf001):
 def test_publish_job_writes_topic(spark, sf001):
     out = pipelines.publish_weather_messages(spark, sf001)
     assert out.count() == read_table(spark, sf001, "weather_readings").count()
+
+
+def test_quotes_backslashes_and_long_fields(spark):
+    # Made-up lines: doubled quotes, a backslash before a closing quote, quotes inside plain fields, a very long field, a final newline.
+    head, numbers = "2019-01-01 00:40:00", "1,2,3,1000,50,1,1,,,1,800"
+    long = "x" * 30_000
+    lines = {
+        f'{head}+00:00,"say ""hi"", now",{numbers},Clear,a,b': ('say "hi", now', "Clear", None),
+        f'{head}+00:00,"ends\\",{numbers},Clear,a,b': ("ends\\", "Clear", None),
+        f'{head}+00:00,5" x,{numbers},6" y,a,b': ('5" x', '6" y', None),
+        f'{head}+00:00,"{long}",{numbers},Clear,a,b': (long, "Clear", None),
+        f"{head}+00:00,A,{numbers},Clear,a,b,c": ("A", "Clear", "field_count"),
+        f'{head}+00:00,A,"1\n",2,3,1000,50,1,1,,,1,800,Clear,a,b': ("A", "Clear", "bad_value"),
+        f"{head},A,{numbers},Clear,a,b": ("A", "Clear", None),
+        "": (None, None, "field_count"),
+    }
+    msgs = spark.createDataFrame([(0, i, t.encode()) for i, t in enumerate(lines)], "partition int, offset long, value binary")
+    decoded = decode_observations(msgs, keep=("offset",)).orderBy("offset").collect()
+    assert [(r["weather_city_name"], r["weather_main"]) for r in decoded] == [(c, m) for c, m, _ in lines.values()]
+    errors = {r["offset"]: r["reason"] for r in message_decode_errors(msgs).collect()}
+    assert errors == {i: reason for i, (_, _, reason) in enumerate(lines.values()) if reason}
+
+
+def test_times_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        at = spark.sql("SELECT timestamp_seconds(1552185000) AS weather_dt_iso, 'A' AS weather_city_name")  # in the hour that clocks skip
+        value = encode_messages(at).first()["value"]
+        assert value == "2019-03-10 02:30:00.000000+00:00,A"
+        for text in (value, "2019-03-10 02:30:00,A"):
+            row = decode_observations(spark.createDataFrame([(text.encode(),)], "value binary")).select(F.unix_seconds("weather_dt_iso")).first()
+            assert row[0] == 1552185000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_raw_zone_keeps_every_text(spark, tmp_path):
+    # Made-up texts that CSV readers like to change.
+    texts = [None, "", " ", "a\nb", 'say "hi", now', "NULL", " padded ", "\\", '"', "é", "a\r\nb"]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "n string, t string")
+    for _ in range(2):
+        assert land_raw(spark, {"texts": df}, str(tmp_path)).first()["rows"] == len(texts)
+    found = {r["n"]: r["t"] for r in csv_scan(spark, f"{tmp_path}/texts").collect()}
+    assert found == {str(i): t for i, t in enumerate(texts)}

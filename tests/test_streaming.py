@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heatledger.plans import stream_jobs
 from heatledger.sources.merge_table import MergeTable
-from heatledger.sources.tables import read_table
+from heatledger.sources.tables import read_table, read_table_stream
 from heatledger.streaming import aggregates
 from heatledger.streaming.decode import decode_observations
 from tests.compare import assert_same_rows
@@ -46,10 +46,59 @@ def test_wind_upsert_over_several_batches_equals_running_mean(spark, sf001):
     assert_same_rows(got, _batch(spark, sf001, aggregates.running_wind_mean), "upsert")
 
 
-def test_replace_sink_keeps_only_last_batch_keys(spark, sf001):
-    replaced = stream_jobs.wind_mean_table_replace(spark, sf001).collect()
-    full = _batch(spark, sf001, aggregates.running_wind_mean)
-    assert 0 < len(replaced) <= len(full)
+def _stretches(spark, root):
+    """Messages by the quarter of the topic's arrival time that they fall into."""
+    msgs = read_table(spark, root, "weather_messages").withColumn("at", F.unix_micros("timestamp"))
+    first, last = msgs.agg(F.min("at"), F.max("at")).first()
+    borders = [first + (last - first) * i // 4 for i in (1, 2, 3)]
+    return msgs.withColumn("stretch", sum((F.col("at") >= border).cast("int") for border in borders))
+
+
+def test_replace_sink_keeps_only_last_batch_keys(spark, odd):
+    last = _stretches(spark, odd).where("stretch = 3")
+    cities = {r[0] for r in decode_observations(last).select("weather_city_name").distinct().collect()}
+    wanted = [r for r in _batch(spark, odd, aggregates.running_wind_mean) if r["weather_city_name"] in cities]
+    assert_same_rows(stream_jobs.wind_mean_table_replace(spark, odd).collect(), wanted, "replace")
+
+
+def test_watermark_drops_only_late_windows(spark, tmp_path):
+    # Made-up messages: the second stretch brings one reading on time and one that is days late.
+    line = lambda time, city, pressure: f"{time}+00:00,{city},1,1,1,{pressure},1,1,1,,,1,800,Clear,clear,01d".encode()
+    arrivals = [("00:00", "05 00:00", 10), ("01:00", "05 01:00", 11), ("02:10", "05 02:00", 12), ("03:10", "01 00:00", 99), ("04:00", "05 04:00", 14)]
+    rows = [(0, i, f"2019-01-05 {at}:00", line(f"2019-01-{event}:00", "A", pressure)) for i, (at, event, pressure) in enumerate(arrivals)]
+    msgs = spark.createDataFrame(rows, "partition int, offset long, timestamp string, value binary").withColumn("timestamp", F.to_timestamp("timestamp"))
+    full = msgs.selectExpr("CAST(NULL AS binary) AS key", "value", "'t' AS topic", "partition", "offset", "timestamp", "0 AS timestampType")
+    full.write.parquet(f"{tmp_path}/weather_messages.parquet")
+    on_time = full.where("offset <> 3")
+    wanted = aggregates.sliding_pressure_max(decode_observations(on_time)).collect()
+    for _ in range(2):
+        assert_same_rows(stream_jobs.sliding_pressure_max_watermarked(spark, str(tmp_path)).collect(), wanted, "watermark")
+
+
+def test_streaming_job_resumes(spark, odd):
+    runs = stream_jobs.stream_aggregates_resume(spark, odd).collect()
+    messages = read_table(spark, odd, "weather_messages").count()
+    whole = {r["table"]: r["rows"] for r in stream_jobs.stream_aggregates_run(spark, odd).collect()}
+    last = max(r["month"] for r in runs)
+    assert len({r["month"] for r in runs}) > 1
+    assert {r["table"]: r["rows"] for r in runs if r["month"] == last} == whole
+    for table in whole:
+        assert sum(r["messages"] for r in runs if r["table"] == table) == messages
+
+
+def test_streaming_job_with_nothing_new_changes_nothing(spark, odd, tmp_path):
+    run = lambda: stream_jobs.stream_pipeline(spark, read_table_stream(spark, odd, "weather_messages"), f"{tmp_path}/tables", f"{tmp_path}/progress").collect()
+    first, again = run(), run()
+    assert [(r["table"], r["rows"]) for r in first] == [(r["table"], r["rows"]) for r in again]
+    assert all(r["messages"] == 0 for r in again)
+
+
+def test_replaced_table_may_be_empty(spark):
+    table = MergeTable(tempfile.mkdtemp(prefix="merge-"), ["k"])
+    rows = spark.createDataFrame([("a", 1.0)], "k string, v double")
+    table.replace(rows, 0)
+    table.replace(rows.limit(0), 1)
+    assert table.read(spark).collect() == []
 
 
 def test_restart_from_checkpoint_matches_uninterrupted(spark, sf001):
