@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import Memo, portions, read_local_file
+from heatledger.llm.common import Memo, portions, read_local_file, releasing
 from heatledger.sources.tables import read_table
 
 #: Split pattern that belongs to the rank files.
@@ -111,6 +111,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     model = serialise_model(ranks)
 
     @F.arrow_udf("binary")
+    @releasing
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks, model, SPLIT_PATTERN)
         for texts in batches:
@@ -124,6 +125,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "d
     ranks = load_ranks(ranks_path)
 
     @F.arrow_udf("binary")
+    @releasing
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
         for batch in batches:

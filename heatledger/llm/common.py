@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -44,6 +46,22 @@ def portions(texts: Iterable, characters: int = 500_000) -> Iterator[list[str]]:
         yield held
 
 
+def releasing(task: Callable[..., Iterator[Any]]) -> Callable[..., Iterator[Any]]:
+    """A task function that gives its memory back to the machine when it ends.
+
+    Python workers stay for later tasks.  Without this, an idle one keeps what its largest task needed.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator[Any]) -> Iterator[Any]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+            trim(0)
+
+    return run
+
+
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a folder URI (file, hdfs, s3, gs) or of an absolute local path."""
     return pafs.FileSystem.from_uri(uri)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import portions
+from heatledger.llm.common import portions, releasing
 from heatledger.sources.tables import read_table
 
 #: Bounds of the training sample per language: documents and characters.
@@ -153,6 +153,7 @@ def predict_language(docs: DataFrame, model: Model | None, text: str = "text") -
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
+    @releasing
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             langs, scores = [], []

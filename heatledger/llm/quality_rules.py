@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.llm.common import releasing
 from heatledger.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +64,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     @F.pandas_udf(", ".join(f"{name} long" for name in names))
+    @releasing
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame(np.array([_counts(t) for t in texts], np.int64).reshape(-1, len(names)), columns=list(names))

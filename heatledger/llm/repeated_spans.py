@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.llm.common import releasing
 from heatledger.llm.run_index import repeated_starts
 from heatledger.sources.tables import read_table, run_dir
 
@@ -79,6 +80,7 @@ class Stretcher:
             yield names[at].view(np.int64), whole.view(np.int64), at + begin, counts.astype(np.int32), loops
 
 
+@releasing
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stretch = Stretcher()
     for batch in batches:
@@ -91,6 +93,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, schema=STRETCHES)
 
 
+@releasing
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings that match within rows of name, text_key, at and bytes, which come sorted by name."""
     keys: list[int] = []
@@ -142,6 +145,7 @@ def repeated_strings(texts: DataFrame, folder: str) -> DataFrame:
     return throughout.union(matched).groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("spans"))
 
 
+@releasing
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches that rows of text_key, text and ends name."""
     for batch in batches:

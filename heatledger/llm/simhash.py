@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import portions
+from heatledger.llm.common import portions, releasing
 from heatledger.llm.components import connected_components
 from heatledger.sources.tables import read_table, run_dir
 
@@ -52,6 +52,7 @@ def fingerprint(text: str = "text", shingle: int = 4) -> Column:
     """The SimHash of a whole text over its word shingles, as a long (null or no words: 0)."""
 
     @F.arrow_udf("long")
+    @releasing
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(np.concatenate([_fingerprints(some, shingle) for some in portions(texts)] or [np.zeros(0, np.int64)]))

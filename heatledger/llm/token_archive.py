@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatledger.llm import huffman
-from heatledger.llm.common import Memo, open_store, portions, read_local_file
+from heatledger.llm.common import Memo, open_store, portions, read_local_file, releasing
 from heatledger.sources.tables import read_table, run_dir
 
 #: Ids after which a block ends; a longer document makes a longer block.
@@ -96,6 +96,7 @@ def write_archive(docs: DataFrame, folder: str, definition: str, end_id: int) ->
     store.create_dir(f"{path}/ids")
     store.create_dir(f"{path}/staged")
 
+    @releasing
     def staged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize, times = WordTokenizer(definition, end_id), np.zeros(size, np.int64)
         store, path = open_store(f"{folder}/staged")
@@ -141,6 +142,7 @@ def write_archive(docs: DataFrame, folder: str, definition: str, end_id: int) ->
     with store.open_output_stream(f"{path}/lengths.bin") as file:
         file.write(lengths.tobytes())
 
+    @releasing
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = huffman.canonical_codes(lengths)
         store, path = open_store(folder)
@@ -194,6 +196,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     placed = blocks.join(F.broadcast(parts), "part").select("file", "at", "bytes", (F.col("before") + F.col("ids_before")).alias("start"))
     size = blocks.agg(F.sum("bytes")).first()[0] or 0
 
+    @releasing
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         with store.open_input_file(f"{path}/lengths.bin") as file:

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import Memo, portions, read_local_file
+from heatledger.llm.common import Memo, portions, read_local_file, releasing
 from heatledger.sources.tables import read_table
 
 #: The model writes a space as this character, and takes one in a text for a space.
@@ -61,6 +61,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", n_tokens:
     model = read_local_file(model_path)
 
     @F.arrow_udf("long")
+    @releasing
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PieceCounter(model)
         for texts in batches:

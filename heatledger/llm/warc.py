@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import open_store
+from heatledger.llm.common import open_store, releasing
 from heatledger.sources.tables import read_table, run_dir
 
 #: Bytes between two wanted records that are read rather than skipped, and the most that one read fetches.
@@ -79,6 +79,7 @@ def write_warc(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
     # Equal payloads may be a large part of all pages; as a join, Spark splits their partition by size.
     rows = keyed.join(first, "sha1", "left").select("page_id", "url", "html", "original", revisit.alias("revisit"))
 
+    @releasing
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         name = f"{uuid.uuid4().hex}.warc.gz"  # one for each attempt; the index names those that ended well
@@ -108,6 +109,7 @@ def read_warc(selected: DataFrame, folder: str) -> DataFrame:
     """
     size = selected.agg(F.sum("bytes")).first()[0] or 0
 
+    @releasing
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         for batch in batches:
