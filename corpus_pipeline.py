@@ -42,11 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each text (binary, little-endian unsigned 32-bit), and whether they decode to the same text."""
+    """Token ids of each text (binary, little-endian unsigned 32-bit); ``byte_bpe.decode`` gives the text back."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("decodes"))
+    coded = byte_bpe.encode(docs, ranks)
+    return coded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

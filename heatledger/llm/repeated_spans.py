@@ -157,7 +157,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["name", "text_key", "at", "data"])
 
 
-def _without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, int]:
+def _without(text: str | None, spans: list[dict] | None, whole: bool) -> tuple[bytes, int, int]:
     """The bytes that stay, how many went and in how many runs."""
     data = (text or "").encode()
     if not spans:
@@ -166,19 +166,23 @@ def _without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, in
     np.add.at(edges, [s["at"] for s in spans], 1)
     np.add.at(edges, [s["at"] + s["n"] + LENGTH - 1 for s in spans], -1)
     gone = np.cumsum(edges[:-1]) > 0
+    if whole:  # a character goes with any of its bytes
+        character = np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80) - 1
+        gone = (np.bincount(character, gone) > 0)[character]
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Adds ``kept`` (the bytes of the text that stay), ``n_removed`` and ``n_spans`` (removed bytes and runs) to every row.
 
     A null text counts as empty.  Strings are judged on the texts as they come, so all places of a repeated one go.
+    With ``whole_characters``, a character that a removed span cuts apart goes too, so ``kept`` is valid UTF-8.
     Columns of these names are replaced.
     """
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [_without(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)]
+        rows = [_without(t, s, whole_characters) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)]
         kept, n_removed, n_spans = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
@@ -190,14 +194,11 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` cut down to what ``remove_repeats`` leaves; a character that was cut apart goes too."""
-
-    @F.arrow_udf("string")
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
-
-    cleaned = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text")))
-    return cleaned.select(*docs.columns)
+    """``docs`` with ``text`` cut down to what ``remove_repeats`` leaves, in whole characters; null stays null."""
+    own = [F.col(name).alias(f"own_{name}") for name in docs.columns if name != "text"]
+    cleaned = remove_repeats(docs.select("text", *own), whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    return cleaned.select(*[text.alias(name) if name == "text" else F.col(f"own_{name}").alias(name) for name in docs.columns])
 
 
 def span_report(docs: DataFrame) -> DataFrame:

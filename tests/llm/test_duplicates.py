@@ -94,6 +94,15 @@ def test_removed_spans_equal_a_count_of_all_strings(docs, texts):
     assert Counter((r.text, (r.n_removed, r.n_spans, bytes(r.kept))) for r in rows) == wanted
 
 
+def test_cut_characters_go_whole(spark):
+    # Made-up texts whose repeated bytes begin in the middle of a character: é and © share their last byte.
+    rows = [(1, "é" + "x" * 220, "old"), (2, "©" + "x" * 220 + "è", "old"), (3, None, "old")]
+    cleaned = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, kept string"))
+    assert cleaned.columns == ["doc_id", "text", "kept"]
+    found = {r.doc_id: (r.text, r.kept) for r in cleaned.collect()}
+    assert found == {1: ("", "old"), 2: ("è", "old"), 3: (None, "old")}
+
+
 def test_run_index_equals_a_count_of_all_strings():
     random.seed(3)
     for _ in range(300):

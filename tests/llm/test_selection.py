@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import random
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from heatledger.llm import language_id, quality_rules, source_mix, vector_search, warc
+from heatledger.llm import byte_bpe, language_id, quality_rules, source_mix, vector_search, warc
 from heatledger.sources.tables import run_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -142,4 +143,5 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark):
             docs = stage(spark, docs, "").cache()
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
-        assert encoded.count() == docs.count() and encoded.where("NOT decodes").count() == 0
+        decoded = byte_bpe.decode(encoded, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+        assert sorted(bytes(r.decoded).decode() for r in decoded.collect()) == sorted(r.text or "" for r in docs.collect())
