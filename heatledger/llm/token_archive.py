@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatledger.llm import huffman
-from heatledger.llm.common import Memo, open_store, portions, read_local_file, releasing
+from heatledger.llm.common import Memo, open_store, portions, read_local_file, releasing, small_batches
 from heatledger.sources.tables import read_table, run_dir
 
 #: Ids after which a block ends; a longer document makes a longer block.
@@ -131,7 +131,8 @@ def write_archive(docs: DataFrame, folder: str, definition: str, end_id: int) ->
     order = ["doc_id", "tie", "row"]
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("row"))
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    ordered.mapInArrow(staged, "part long, staged string, used array<long>, times array<long>").write.parquet(f"{folder}/staged.parquet")
+    with small_batches(spark):
+        ordered.mapInArrow(staged, "part long, staged string, used array<long>, times array<long>").write.parquet(f"{folder}/staged.parquet")
     parts = spark.read.parquet(f"{folder}/staged.parquet")
 
     # One number per vocabulary entry.
