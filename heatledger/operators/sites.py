@@ -44,20 +44,25 @@ def city_year_mean(city: DataFrame) -> DataFrame:
 def site_anomaly_by_year(city: DataFrame, base: tuple[int, int] = (1951, 1980)) -> DataFrame:
     """Each site's yearly mean departure from its own monthly normals over ``base``.
 
-    Normals are one row per site and month; the anomaly join is on the site
-    (null-safe) and month.
+    Rows are first summed per site, year and month of the year; the normals are a window over those sums, so the
+    table is read once and no raw row is joined.  Months without readings in ``base`` have no normal and don't count.
     """
-    rows = _readable(city).withColumn("month", F.month("date"))
-    normals = (
-        rows.where(F.year("date").between(*base))
-        .groupBy(*SITE, "month")
-        .agg(F.avg(T).alias("normal"))
-        .select(*[F.col(c).alias(f"_n_{c}") for c in SITE], F.col("month").alias("_n_month"), "normal")
+    monthly = (
+        _readable(city)
+        .groupBy(*SITE, F.year("date").alias("Year"), F.month("date").alias("month"))
+        .agg(F.sum(T).alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
-    cond = [rows[c].eqNullSafe(normals[f"_n_{c}"]) for c in SITE] + [rows["month"] == normals["_n_month"]]
-    joined = rows.join(normals, cond, "inner")
-    return joined.groupBy(*SITE, F.year("date").alias("Year")).agg(
-        F.avg(F.col(T) - F.col("normal")).alias("mean_anomaly"), F.count(F.lit(1)).alias("readings")
+    in_base = F.col("Year").between(*base)
+    same_month = Window.partitionBy(*SITE, "month")
+    normal = F.sum(F.when(in_base, F.col("_s"))).over(same_month) / F.sum(F.when(in_base, F.col("_n"))).over(same_month)
+    return (
+        monthly.withColumn("normal", normal)
+        .where(F.col("normal").isNotNull())
+        .groupBy(*SITE, "Year")
+        .agg(
+            (F.sum(F.col("_s") - F.col("_n") * F.col("normal")) / F.sum("_n")).alias("mean_anomaly"),
+            F.sum("_n").alias("readings"),
+        )
     )
 
 

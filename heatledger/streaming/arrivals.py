@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatledger.sources.tables import ensure_checkpoint_dir
 from heatledger.streaming.decode import decode_observations
 
 CITY = "weather_city_name"
@@ -25,29 +26,23 @@ def _micros(c) -> F.Column:
     return F.unix_micros(c)
 
 
-def late_messages(messages: DataFrame, slack_seconds: int = 3600, blocks: int = 64) -> DataFrame:
+def late_messages(messages: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     """Messages whose event time lags more than ``slack_seconds`` behind the newest event already received.
 
-    Arrival order is (timestamp, partition, offset).  The log is cut into
-    ``blocks`` arrival-time ranges at approximate quantiles of the arrival
-    time; the newest event of every earlier block is a small per-block
-    aggregate (one row per block), and inside a block a running maximum
-    finishes the job.  Blocks are balanced by row count, so no task holds more
-    than about 1/``blocks`` of the log.
+    Arrival order is (timestamp, partition, offset).  The log is decoded once, keeping four columns, and dealt into
+    ranges of that order: as many as the session has shuffle partitions, balanced even where many messages arrive at
+    once.  The newest event before each range comes from one row per range; a running maximum within the range does
+    the rest.
     """
-    obs = decode_observations(messages, keep=("timestamp", "partition", "offset"))
-    obs = obs.where(F.col(TS).isNotNull()).withColumn("_arr", _micros(F.col("timestamp")))
-    fractions = [i / blocks for i in range(1, blocks)]
-    # blocks - 1 cut points: a fixed-size summary, not data, so it may visit the driver.
-    cuts = sorted({int(c) for c in obs.approxQuantile("_arr", fractions, 1.0 / (4 * blocks))})
-    block = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("_arr"))) if cuts else F.lit(0)
-    obs = obs.withColumn("_blk", block)
-    per_block = obs.groupBy("_blk").agg(F.max(TS).alias("_bmax"))
+    ensure_checkpoint_dir(messages.sparkSession)
+    order = ["_arr", "partition", "offset"]
+    obs = decode_observations(messages, keep=("timestamp", "partition", "offset")).where(F.col(TS).isNotNull())
+    narrow = obs.select(_micros(F.col("timestamp")).alias("_arr"), "partition", "offset", TS).checkpoint()
+    dealt = narrow.repartitionByRange(*order).withColumn("_blk", F.spark_partition_id()).checkpoint()
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: a proven small side, so broadcasting it is safe.
-    prior = F.broadcast(per_block.select("_blk", F.max("_bmax").over(before).alias("_prev")))
-    inside = Window.partitionBy("_blk").orderBy("_arr", "partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
-    seen = obs.join(prior, "_blk", "left").withColumn("_run", F.max(TS).over(inside))
+    prior = dealt.groupBy("_blk").agg(F.max(TS).alias("_bmax")).select("_blk", F.max("_bmax").over(before).alias("_prev"))
+    inside = Window.partitionBy("_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seen = dealt.join(prior, "_blk").withColumn("_run", F.max(TS).over(inside))
     max_seen = F.greatest(F.col("_prev"), F.col("_run"))
     late = seen.withColumn("max_seen", max_seen).where(
         F.col("max_seen").isNotNull() & (_micros(F.col(TS)) < _micros(F.col("max_seen")) - slack_seconds * 1_000_000)

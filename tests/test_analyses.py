@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatledger.functions import numeral
-from heatledger.operators import approx, cleaning, reports, sites, spatial
+from heatledger.operators import approx, cleaning, learning, reports, sites, spatial
 from heatledger.operators.ranking import expand_counts, rank_within
 from heatledger.plans import batch_jobs
 from heatledger.sources.tables import read_table
@@ -210,6 +210,26 @@ def test_models_run_and_report(spark, sf001, job):
         assert all(r["test_months"] > 0 and r["mae"] >= 0 for r in out)
 
 
+def test_forecast_ignores_placeholder_temperatures(spark):
+    # Made-up monthly series with one placeholder among the training months.
+    rows = [("X", f"{y}-{m:02d}-01", 10.0 + abs(m - 6)) for y in range(1980, 2006) for m in range(1, 13)]
+    rows[30] = ("X", rows[30][1], -999.0)
+    series = spark.createDataFrame(rows, "Country string, dt string, AverageTemperature double")
+    assert learning.monthly_temperature_forecast(series).first()["mae"] < 0.1
+
+
+def test_classifier_counts_unseen_groups_apart(spark):
+    # Made-up readings: two groups told apart by temperature, and rare groups that may occur in one side of the split only.
+    rows = [("c", dt.datetime(2019, 1, 1) + dt.timedelta(hours=n), "Warm" if n % 2 else "Cold", 30.0 * (n % 2)) for n in range(300)]
+    rows += [("d", dt.datetime(2019, 1, 1) + dt.timedelta(hours=n), f"Rare{n}", 15.0) for n in range(20)]
+    frame = spark.createDataFrame(rows, "weather_city_name string, weather_dt_iso timestamp, weather_main string, weather_temp double")
+    frame = frame.withColumns({c: F.lit(1.0) for c in learning.CONDITION_FEATURES if c != "weather_temp"})
+    got = {r["weather_main"]: r for r in learning.weather_condition_classifier(frame).collect()}
+    assert got["Warm"]["recall"] == got["Cold"]["recall"] == 1.0
+    rare = [r for name, r in got.items() if name.startswith("Rare")]
+    assert rare and all(r["test_rows"] == 1 and r["correct"] == 0 for r in rare)
+
+
 def test_hottest_sites_signed(spark):
     # Made-up sites: one southern-western, one without a hemisphere letter.
     df = spark.createDataFrame(
