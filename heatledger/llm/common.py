@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
 import ctypes
 import functools
 from collections.abc import Callable, Iterable, Iterator
@@ -10,8 +9,6 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
-
 
 class Memo:
     """Results of a pure function, computed in bulk once per distinct argument of a task.
@@ -65,18 +62,6 @@ def releasing(task: Callable[..., Iterator[Any]]) -> Callable[..., Iterator[Any]
     return run
 
 
-@contextlib.contextmanager
-def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
-    """Jobs that run inside hand whole texts to Python in batches of so many rows; the session's own setting returns after."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a folder URI (file, hdfs, s3, gs) or of an absolute local path."""
     return pafs.FileSystem.from_uri(uri)
