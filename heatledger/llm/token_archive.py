@@ -37,7 +37,7 @@ TASK_BYTES = 16 << 20
 INDEX = pa.schema([("part", pa.int64()), ("file", pa.string()), ("at", pa.int64()), ("bytes", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64())])
 STAGED = pa.schema([("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("ids", pa.large_binary())])
 #: Size of the table of known words; most of the work is encoding words that aren't in it.
-MEMO_CHARACTERS = 16_000_000
+MEMO_CHARACTERS = 4_000_000
 HEADER = np.dtype([("docs", "<i8"), ("ids", "<i8"), ("words", "<i8")])
 
 
