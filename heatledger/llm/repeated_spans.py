@@ -7,13 +7,15 @@ strings get equal names, and neighbouring strings mostly share one, which makes
 * Names that occur once are unique, and so are their strings.
 * Stretches that occur twice as a whole are repeated throughout.
 * What is left, the ends of longer matches, goes into run-compressed indexes, which tell the strings that match.
+* A name with more of them than an index takes, as a passage of very many texts has, is cut into finer names: strings
+  are named by the bytes that they share with their neighbours around the naming gram, in the end each by itself.
 
 Texts are known by a hash of their content, so equal texts share their result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ LENGTH, GRAM = 200, 50
 NAMES = LENGTH - GRAM + 1
 #: Bytes of a text that are hashed at once, and bytes that go into one index.
 PIECE, INDEX_BYTES = 1 << 20, 2 << 20
+#: Neighbouring strings that get a finer name together: first a few, then each its own.
+WIDTHS = (12, 1)
 STRETCHES = pa.schema([("name", pa.int64()), ("whole", pa.int64()), ("text_key", pa.int64()), ("at", pa.int64()), ("n", pa.int32()), ("loops", pa.bool_())])
 _FACTOR = 0xD6E8FEB86659FD93
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -39,6 +43,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def _gram_hashes(sums: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """Hash of each ``GRAM``-byte string, with the low byte free."""
+    grams = (sums[GRAM:] - sums[:-GRAM]) * down[: len(sums) - GRAM]
+    return ((grams ^ grams >> np.uint64(32)) * _MIX) & ~np.uint64(255)
+
+
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbours."""
     reach = 1
@@ -59,8 +69,7 @@ class Stretcher:
         for begin in range(0, len(data) - LENGTH + 1, PIECE):
             piece = np.frombuffer(data, np.uint8, min(PIECE + LENGTH - 1, len(data) - begin), begin)
             sums = np.concatenate([[np.uint64(0)], np.cumsum((piece + np.uint64(1)) * self.up[: len(piece)])])
-            grams = (sums[GRAM:] - sums[:-GRAM]) * self.down[: len(piece) - GRAM + 1]
-            grams = ((grams ^ grams >> np.uint64(32)) * _MIX) & ~np.uint64(255)
+            grams = _gram_hashes(sums, self.down)
             # The low byte holds the place, once rising and once falling: if both least values name one place, it's the only one.
             place = np.arange(len(grams), dtype=np.uint64) & np.uint64(255)
             first, last = _least(grams | place, NAMES), _least(grams | np.uint64(255) - place, NAMES)
@@ -93,6 +102,36 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, schema=STRETCHES)
 
 
+class Splitter:
+    """Cuts a stretch into pieces of at most ``width`` strings, at fixed distances from the naming gram.
+
+    Equal strings have that gram at the same distance, so they lie in pieces of the same kind.  A piece is named by the
+    bytes that all strings of its kind share: equal strings get equal names here too, and none is twice in a piece.
+    """
+
+    def __init__(self, width: int) -> None:
+        self.width = width
+        self.up, self.down = _powers(_FACTOR, NAMES + LENGTH), _powers(pow(_FACTOR, -1, 2**64), NAMES + LENGTH)
+
+    def __call__(self, data: bytes) -> tuple[np.ndarray, ...]:
+        """Name, hash of the whole piece, first byte and number of strings."""
+        sums = np.concatenate([[np.uint64(0)], np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * self.up[: len(data)])])
+        grams, strings = _gram_hashes(sums, self.down), np.arange(len(data) - LENGTH + 1)
+        naming = np.flatnonzero(grams == grams[:NAMES].min())
+        distance = naming[np.searchsorted(naming, strings)] - strings
+        kind = distance // self.width
+        at = np.flatnonzero(np.concatenate([[True], (kind[1:] != kind[:-1]) | (distance[1:] >= distance[:-1])]))
+        counts, kind, gram = np.diff(np.append(at, len(strings))), kind[at], at + distance[at]
+        nearest = kind * self.width
+        farthest = np.minimum(nearest + self.width, NAMES) - 1
+        names = self._hash(sums, gram - nearest, gram - farthest + LENGTH) ^ kind.astype(np.uint64)
+        return names.view(np.int64), (self._hash(sums, at, at + counts + LENGTH - 1) ^ counts.astype(np.uint64)).view(np.int64), at, counts
+
+    def _hash(self, sums: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        hashes = (sums[end] - sums[first]) * self.down[first]
+        return (hashes ^ hashes >> np.uint64(29)) * _MIX
+
+
 @releasing
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings that match within rows of name, text_key, at and bytes, which come sorted by name."""
@@ -137,12 +176,55 @@ def repeated_strings(texts: DataFrame, folder: str) -> DataFrame:
     wholes = spark.read.parquet(f"{folder}/wholes")
     throughout = named.join(wholes.where("times > 1").select("name", "whole"), ["name", "whole"]).select("text_key", "at", F.col("n").cast("long").alias("n"))
     # One text for each different stretch of a name, if the name has several or may repeat inside one.
-    several = wholes.groupBy("name").agg(F.count("*").alias("different"), F.max("loops").alias("loops")).where("different > 1 OR loops").select("name")
-    ends = wholes.join(several, "name").groupBy("one.text_key").agg(F.collect_list(F.struct("name", "one.at", "one.n")).alias("ends"))
-    one_each = texts.join(ends, "text_key").select("text_key", "text", "ends")
-    cut = one_each.mapInArrow(_cut, "name long, text_key long, at long, data binary").distinct()
+    size = F.sum(F.col("one.n") + F.lit(LENGTH - 1))
+    several = wholes.groupBy("name").agg(F.count("*").alias("different"), F.max("loops").alias("loops"), (size > INDEX_BYTES).alias("large"))
+    several.where("different > 1 OR loops").select("name", "large").write.parquet(f"{folder}/several")
+    several = spark.read.parquet(f"{folder}/several")
+    cut = _one_each(texts, wholes, several.where("NOT large")).mapInArrow(_cut, "name long, text_key long, at long, data binary").distinct()
     matched = cut.repartition("name").sortWithinPartitions("name").mapInArrow(_matches, "text_key long, at long, n long")
-    return throughout.union(matched).groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("spans"))
+    found = throughout.union(matched)
+    large = several.where("large")
+    if not large.isEmpty():
+        found = found.union(_finer_matches(texts, wholes, large, folder))
+    return found.groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("spans"))
+
+
+def _one_each(texts: DataFrame, wholes: DataFrame, names: DataFrame) -> DataFrame:
+    """Texts with the places (``ends``) at which they stand for the different stretches of ``names``."""
+    ends = wholes.join(names.select("name"), "name").groupBy("one.text_key").agg(F.collect_list(F.struct("name", "one.at", "one.n")).alias("ends"))
+    return texts.join(ends, "text_key").select("text_key", "text", "ends")
+
+
+def _finer_matches(texts: DataFrame, wholes: DataFrame, names: DataFrame, folder: str) -> DataFrame:
+    """Strings that match within the stretches of ``names``, found by counts alone, however many stretches a name has."""
+    found = None
+    for width in WIDTHS:
+        pieces = _one_each(texts, wholes, names).mapInArrow(_split(width), "name long, whole long, text_key long, at long, n long")
+        pieces.distinct().write.parquet(f"{folder}/pieces-{width}")
+        pieces = texts.sparkSession.read.parquet(f"{folder}/pieces-{width}")
+        wholes = pieces.groupBy("name", "whole").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "at", "n")).alias("one"))
+        throughout = pieces.join(wholes.where("times > 1").select("name", "whole"), ["name", "whole"]).select("text_key", "at", "n")
+        found = throughout if found is None else found.union(throughout)
+        names = wholes.groupBy("name").agg(F.count("*").alias("different")).where("different > 1")
+    return found
+
+
+def _split(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that gives the pieces of the stretches that rows of text_key, text and ends name."""
+
+    @releasing
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = Splitter(width)
+        for batch in batches:
+            for key, text, ends in zip(*batch.columns, strict=True):
+                data, found = text.as_py().encode(), []
+                for end in ends.as_py():
+                    names, wholes, at, n = split(data[end["at"] : end["at"] + end["n"] + LENGTH - 1])
+                    found.append((names, wholes, np.full(len(at), key.as_py()), at + end["at"], n))
+                columns = [pa.array(np.concatenate(column), pa.int64()) for column in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["name", "whole", "text_key", "at", "n"])
+
+    return pieces
 
 
 @releasing

@@ -94,6 +94,34 @@ def test_removed_spans_equal_a_count_of_all_strings(docs, texts):
     assert Counter((r.text, (r.n_removed, r.n_spans, bytes(r.kept))) for r in rows) == wanted
 
 
+def test_passage_of_many_texts_overfills_no_index(spark, monkeypatch):
+    # Made-up texts that share a passage, or only its end, between words of their own; some also repeat one byte.
+    random.seed(8)
+    passage, most, matches = _words(110), 20_000, repeated_spans._matches
+    texts = [_words(30) + passage[random.choice([0, 0, 0, i]) :] + random.choice(["", "a" * (200 + i % 9)]) + _words(30) for i in range(300)]
+    texts += texts[:3]
+
+    def bounded(batches):
+        sizes = Counter()
+        for batch in batches:
+            for name, data in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                sizes[name] += len(data)
+            assert max(sizes.values()) <= most, "a name has more bytes than an index takes"
+            yield from matches(iter([batch]))
+
+    monkeypatch.setattr(repeated_spans, "INDEX_BYTES", most)
+    monkeypatch.setattr(repeated_spans, "_matches", bounded)
+    rows = repeated_spans.remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    wanted = Counter(zip(texts, _without_repeats(texts, repeated_spans.LENGTH), strict=True))
+    assert Counter((r.text, (r.n_removed, r.n_spans, bytes(r.kept))) for r in rows) == wanted
+
+
+@pytest.mark.parametrize("most", [0, 2000])
+def test_finer_names_find_what_an_index_finds(docs, texts, monkeypatch, most):
+    monkeypatch.setattr(repeated_spans, "INDEX_BYTES", most)
+    test_removed_spans_equal_a_count_of_all_strings(docs, texts)
+
+
 def test_cut_characters_go_whole(spark):
     # Made-up texts whose repeated bytes begin in the middle of a character: é and © share their last byte.
     rows = [(1, "é" + "x" * 220, "old"), (2, "©" + "x" * 220 + "è", "old"), (3, None, "old")]
