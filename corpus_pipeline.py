@@ -36,8 +36,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leaves out or repeats documents until the sources have their target weights."""
     sized = docs.select("source", source_mix.word_count().alias("size"))
-    _, targets = source_mix.source_targets(sized)
-    mixed = source_mix.mix(docs, source_mix.word_count(), F.array("source"), targets)
+    mixed = source_mix.mix(docs, source_mix.word_count(), F.array("source"), source_mix.source_targets(sized))
     return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

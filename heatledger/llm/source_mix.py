@@ -1,9 +1,10 @@
 """Mixing documents of overlapping sources to target weights.
 
 Documents that belong to the same set of sources are interchangeable, so the amounts are settled on one row per
-such pattern: a flow sends words from the patterns to the quotas of their sources at the least cost, where each
-further copy of a pattern costs more than the one before.  Which documents of a pattern get the last, partial
-copy is decided by a seeded hash: all below a border, and near it whatever still fits.
+such pattern.  A source that shares no document with others fills its own quota.  For the others, a flow sends words
+from the patterns to the quotas of their sources at the least cost, where each further copy of a pattern costs more
+than the one before.  The last, partial copy of a pattern goes through its documents in the order of a seeded hash
+and takes each one that still fits.
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ from __future__ import annotations
 import json
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatledger.sources.tables import read_table, run_dir
 
-#: Most membership patterns whose amounts are settled on one machine.
+#: Most overlapping membership patterns, and most sources, whose amounts are settled on one machine.
 MAX_PATTERNS = 1000
-#: Documents of a pattern among which the last ones are picked one by one.
+#: Documents of a pattern, about, that are gone through one by one where its sums reach the amount.
 BORDER_DOCS = 2000
-KEY_BITS, LEVEL_BITS, TIE_BITS = 60, 10, 20
+KEY_BITS, TIE_BITS = 60, 20
 
 
 def word_count(text: str = "text") -> Column:
@@ -93,81 +94,123 @@ def route(sizes: dict[str, int], members: dict[str, list], targets: dict[str | N
     return taken
 
 
-def mix(docs: DataFrame, size: Column, sources: Column, targets: dict[str | None, float], most: int = 3, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, size: Column, sources: Column, targets: DataFrame, most: int = 3, seed: int = 0) -> DataFrame:
     """Adds ``copies`` (int): how often the mix takes each document, from 0 to ``most``.
 
     ``size`` is a document's number of words, ``sources`` the array of the sources it belongs to (null is a source
-    too), ``targets`` the words wanted from each source.  Every row of ``docs`` stays; equal rows are
+    too), ``targets`` (name, target) the words wanted from each source.  Every row of ``docs`` stays; equal rows are
     interchangeable and may get different numbers.  The same input and seed give the same mix.  The rows are written once to the
     shared folder, so a lost task can't deal them out anew.
     """
-    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "source-mix")
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "source-mix")
     # High bits: the document's hash; low bits: any order among equal rows.
     key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.lit(seed), *docs.columns), 64 - KEY_BITS + TIE_BITS), TIE_BITS).bitwiseOR(
         F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - TIE_BITS)
     )
     keyed = docs.withColumns({"_size": size, "_pattern": F.to_json(F.array_sort(F.array_distinct(sources))), "_key": key})
-    keyed.write.parquet(path)
-    keyed = spark.read.parquet(path)
-    rows = keyed.groupBy("_pattern").agg(F.sum("_size").alias("size"), F.count("*").alias("docs")).limit(MAX_PATTERNS + 1).collect()
+    keyed.write.parquet(f"{folder}/docs")
+    keyed = spark.read.parquet(f"{folder}/docs")
+    keyed.groupBy("_pattern").agg(F.sum("_size").alias("size"), F.count("*").alias("docs")).write.parquet(f"{folder}/patterns")
+    patterns = spark.read.parquet(f"{folder}/patterns")
+    whole = F.when(F.col("size") > 0, F.expr("taken DIV size")).otherwise(0)
+    amounts = patterns.join(_amounts(patterns, targets, most), "_pattern").withColumn("_whole", whole)
+    amounts.select("_pattern", "docs", "_whole", (F.col("taken") - F.col("_whole") * F.col("size")).alias("left")).write.parquet(f"{folder}/amounts")
+    amounts = spark.read.parquet(f"{folder}/amounts")
+    amounts.join(_last_copies(keyed, amounts, folder), "_pattern", "left").select("_pattern", "_whole", "_steps").write.parquet(f"{folder}/plan")
+    mixed = keyed.join(spark.read.parquet(f"{folder}/plan"), "_pattern")
+    extra = F.expr("_size > 0 AND exists(_steps, s -> _key < s.below AND _size <= s.most)")
+    return mixed.select(*docs.columns, (F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int").alias("copies"))
+
+
+def _amounts(patterns: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Words to take (``taken``) from each of ``patterns`` (_pattern, size)."""
+    spark = patterns.sparkSession
+    listed = patterns.select("_pattern", "size", F.from_json("_pattern", "array<string>").alias("members"))
+    each = listed.select("_pattern", "size", F.size("members").alias("n"), F.explode("members").alias("source"))
+    # A source that only one pattern has, which has no other source.
+    own = each.groupBy("source").agg(F.count("*").alias("patterns"), F.max("n").alias("n"), F.min("_pattern").alias("_pattern"), F.min("size").alias("size")).where("patterns = 1 AND n = 1")
+    quota = F.least(F.col("size") * most, F.rint("target").cast("long"))
+    filled = own.join(targets, F.col("source").eqNullSafe(F.col("name")), "left").select("_pattern", F.coalesce(quota, F.lit(0)).cast("long").alias("taken"))
+    rows = listed.join(own.select("_pattern"), "_pattern", "left_anti").select("_pattern", "size").limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"over {MAX_PATTERNS} different sets of sources; merge rare sources first")
+        raise ValueError(f"over {MAX_PATTERNS} different sets of overlapping sources; merge rare sources first")
+    if not rows:
+        return filled
     sizes = {r["_pattern"]: r["size"] for r in sorted(rows, key=lambda r: r["_pattern"])}
-    taken = route(sizes, {p: json.loads(p) for p in sizes}, targets, most)
-    whole = {p: taken[p] // sizes[p] if sizes[p] else 0 for p in sizes}
-    need = {p: taken[p] - whole[p] * sizes[p] for p in sizes}
-    borders, picked = _last_copies(keyed, need, {r["_pattern"]: r["docs"] for r in rows})
-    plan = spark.createDataFrame([(p, whole[p], borders[p]) for p in sizes] or [("", 0, 0)], "_pattern string, _whole long, _border long")
-    extra = spark.createDataFrame([(k,) for k in picked] or [(-1,)], "_key long").distinct().withColumn("_extra", F.lit(1))
-    mixed = keyed.join(F.broadcast(plan), "_pattern").join(F.broadcast(extra), "_key", "left")
-    copies = F.col("_whole") + (F.col("_key") < F.col("_border")).cast("int") + F.coalesce("_extra", F.lit(0))
-    return mixed.select(*docs.columns, copies.cast("int").alias("copies"))
-
-
-def _last_copies(keyed: DataFrame, need: dict[str, int], docs: dict[str, int]) -> tuple[dict[str, int], list[int]]:
-    """For each pattern the key below which all documents get one more copy, and the keys picked just above it.
-
-    The border is narrowed down by sums over ever finer ranges of the key, each round looking only at the range that
-    holds it, until that range has at most ``BORDER_DOCS`` documents.
+    members = {p: json.loads(p) for p in sizes}
+    names = spark.createDataFrame([(s,) for s in {s for m in members.values() for s in m}], "source string")
+    wanted = names.join(targets, F.col("source").eqNullSafe(F.col("name"))).select("source", "target").collect()
+    taken = route(sizes, members, {r["source"]: r["target"] for r in wanted}, most)
+    return filled.union(spark.createDataFrame(list(taken.items()), "_pattern string, taken long"))
+
+
+def _fitting(most: int, left: int, docs: list, end: int) -> tuple[int, list[tuple[int, int]]]:
+    """Takes each of ``docs`` (key, size) that still fits into ``left`` words.
+
+    The steps tell which: those with a key below ``below`` and at most ``most`` words, by any step.
     """
-    spark = keyed.sparkSession
-    start, left, shift = dict.fromkeys(need, 0), dict(need), KEY_BITS
-    open_, ranges = {p for p in need if docs[p] > BORDER_DOCS and need[p]}, {p: (0, 1 << KEY_BITS) for p in need}
-    while open_ and shift > 0:
-        within = spark.createDataFrame([(p, start[p] >> shift) for p in sorted(open_)], "_pattern string, _prefix long")
-        shift -= LEVEL_BITS
-        rows = (
-            keyed.join(F.broadcast(within), "_pattern")
-            .where(F.shiftright("_key", shift + LEVEL_BITS) == F.col("_prefix"))
-            .groupBy("_pattern", F.shiftright("_key", shift).alias("part"))
-            .agg(F.sum("_size").alias("size"), F.count("*").alias("docs"))
-            .collect()
-        )
-        for p in sorted(open_):
-            for row in sorted((r for r in rows if r["_pattern"] == p), key=lambda r: r["part"]):
-                start[p] = row["part"] << shift
-                ranges[p] = (start[p], start[p] + (1 << shift))
-                if row["size"] > left[p]:
-                    break
-                left[p] -= row["size"]
-            if row["docs"] <= BORDER_DOCS:
-                open_.discard(p)
-    bounds = spark.createDataFrame([(p, *ranges[p]) for p in need if need[p]] or [("", 0, 0)], "_pattern string, _from long, _to long")
-    near = keyed.join(F.broadcast(bounds), "_pattern").where("_key >= _from AND _key < _to AND _size > 0").select("_pattern", "_key", "_size").collect()
-    picked = []
-    for row in sorted(near, key=lambda r: r["_key"]):
-        if row["_size"] <= left[row["_pattern"]]:
-            left[row["_pattern"]] -= row["_size"]
-            picked.append(row["_key"])
-    return {p: ranges[p][0] for p in need}, picked
-
-
-def source_targets(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> tuple[dict[str | None, int], dict[str | None, float]]:
-    """Sizes of the sources of ``docs`` (source, size), and their targets by weight."""
-    sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()}
-    if len(sizes) > MAX_PATTERNS:
-        raise ValueError(f"over {MAX_PATTERNS} sources; merge rare ones first")
-    return sizes, weighted_targets(sizes, weights, most)
+    steps = []
+    for key, size in docs:
+        if size <= left:
+            left -= size
+        elif left < most:  # some were taken since the last one that didn't fit
+            steps.append((key, most))
+            most = left
+    return left, [*steps, (end, most)]
+
+
+def _last_copies(keyed: DataFrame, amounts: DataFrame, folder: str) -> DataFrame:
+    """Which documents of each pattern get one more copy, as the steps of ``_fitting``: _pattern and _steps.
+
+    Sums over ranges of the key show the range in which the words still wanted (``left``) run out.  Its documents
+    are gone through one by one.  What is left then goes to later documents that are small enough, in the next round.
+    """
+    spark, end, rounds = keyed.sparkSession, 1 << KEY_BITS, []
+    fitting = F.udf(_fitting, "left long, steps array<struct<below: long, most: long>>", useArrow=False)
+    bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("docs") / BORDER_DOCS))).cast("int")
+    wanted = amounts.where("left > 0").select("_pattern", "left", F.lit(0).cast("long").alias("begin"), (KEY_BITS - bits).alias("shift"))
+    while not wanted.isEmpty():
+        small = keyed.select("_pattern", "_key", "_size").join(wanted, "_pattern").where("_size > 0 AND _size <= left AND _key >= begin")
+        small = small.withColumn("part", F.expr("shiftright(_key, shift)"))
+        sums = small.groupBy("_pattern", "part", "left", "shift").agg(F.sum("_size").alias("size"))
+        upto = sums.withColumn("upto", F.sum("size").over(Window.partitionBy("_pattern").orderBy("part")))
+        # The range where the words run out, or else the last one.
+        last = F.coalesce(F.min(F.when(F.col("upto") > F.col("left"), F.struct("part", "upto", "size"))), F.max(F.struct("part", "upto", "size")))
+        borders = upto.groupBy("_pattern", "left", "shift").agg(last.alias("last")).select("_pattern", F.col("last.part").alias("part"), F.expr("left - last.upto + last.size").alias("rest"))
+        near = small.join(borders, ["_pattern", "part"]).groupBy("_pattern", "left", "rest", "part", "shift").agg(F.sort_array(F.collect_list(F.struct("_key", "_size"))).alias("docs"))
+        stop = F.expr("shiftleft(part + 1, shift)")
+        near.select("_pattern", "shift", stop.alias("begin"), fitting("left", "rest", "docs", stop).alias("fit")).write.parquet(f"{folder}/round-{len(rounds)}")
+        rounds.append(f"{folder}/round-{len(rounds)}")
+        wanted = spark.read.parquet(rounds[-1]).where(f"fit.left > 0 AND begin < {end}").select("_pattern", F.col("fit.left").alias("left"), "begin", "shift")
+    if not rounds:
+        return spark.createDataFrame([], "_pattern string, _steps array<struct<below: long, most: long>>")
+    return spark.read.parquet(*rounds).groupBy("_pattern").agg(F.flatten(F.collect_list("fit.steps")).alias("_steps"))
+
+
+def source_targets(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
+    """Sizes of the sources of ``docs`` (source, size), and their targets by weight: name, source_size and target."""
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "source-targets")
+    sizes = docs.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("source_size"))
+    order = F.col("name").asc_nulls_last()
+    sizes.repartitionByRange(order).withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    sizes = spark.read.schema("name string, source_size long, part int").parquet(folder)
+    few = {r["name"]: r["source_size"] for r in sizes.limit(MAX_PATTERNS + 1).collect()}
+    if len(few) <= MAX_PATTERNS:
+        targets = weighted_targets(few, weights, most)
+        return spark.createDataFrame([(s, few[s], targets[s]) for s in few], "name string, source_size long, target double")
+    # The same as weighted_targets: each source's number in the order, then caps until no target is above its own.
+    before = sizes.groupBy("part").agg(F.count("*").alias("n")).withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    weight = F.element_at(F.array(*map(F.lit, weights)), (number % len(weights) + 1).cast("int"))
+    weighed = sizes.join(F.broadcast(before), "part").select("name", "source_size", weight.alias("weight"))
+    total, capped, left, weights_left = None, 0, 0.0, 1
+    cap = F.col("source_size") * most
+    while True:
+        above = F.lit(left) * F.col("weight") / F.lit(weights_left) > cap
+        row = weighed.agg(F.sum("source_size"), F.count_if(above), F.sum(F.when(above, cap).otherwise(0)), F.sum(F.when(above, 0).otherwise(F.col("weight")))).first()
+        if total is not None and row[1] == capped:
+            return weighed.select("name", "source_size", F.when(above, cap.cast("double")).otherwise(F.lit(left) * F.col("weight") / F.lit(weights_left)).alias("target"))
+        total, capped, left, weights_left = row[0], row[1], float(row[0] - row[2]), row[3]
 
 
 def mix_report(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
@@ -176,10 +219,9 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     Returns doc_id, size, source_size, target (of the document's source) and taken: words with repeats.
     """
     sized = docs.select("doc_id", "source", word_count().alias("size"))
-    sizes, targets = source_targets(sized, weights, most)
+    targets = source_targets(sized, weights, most)
     mixed = mix(sized, F.col("size"), F.array("source"), targets, most)
-    named = docs.sparkSession.createDataFrame([(s, sizes[s], targets[s]) for s in sizes] or [(None, 0, 0.0)], "name string, source_size long, target double")
-    return mixed.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name"))).select(
+    return mixed.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
 

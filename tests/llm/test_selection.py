@@ -78,6 +78,29 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert sorted(map(str, found)) == sorted(map(str, source_mix.mix_report(docs).collect()))
 
 
+def test_mix_takes_any_number_of_sources(spark):
+    random.seed(5)
+    rows = [(i, "w " * random.randint(1, 9), None, f"site{i % 1500}" if i % 1501 else None, 0) for i in range(6000)]
+    found = source_mix.mix_report(spark.createDataFrame(rows, DOCS)).collect()
+    sizes, taken = defaultdict(int), defaultdict(int)
+    for _, text, _, source, _ in rows:
+        sizes[source] += text.count("w")
+    targets = source_mix.weighted_targets(sizes)
+    assert len(found) == 6000
+    for r in found:
+        source = rows[r.doc_id][3]
+        assert r.source_size == sizes[source] and r.target == pytest.approx(targets[source])
+        taken[source] += r.taken
+    assert all(0 <= round(targets[s]) - taken[s] < 9 for s in sizes)
+
+
+def test_overlapping_sources_share_documents(spark):
+    docs = spark.createDataFrame([(i, ["a", "b"] if i < 100 else ["a"] if i < 200 else ["c"]) for i in range(300)], "id long, sources array<string>")
+    targets = spark.createDataFrame([("a", 0.0), ("b", 250.0), ("c", 30.0)], "name string, target double")
+    mixed = source_mix.mix(docs, F.lit(1).cast("long"), F.col("sources"), targets)
+    assert {tuple(r.sources): r.n for r in mixed.groupBy("sources").agg(F.sum("copies").alias("n")).collect()} == {("a", "b"): 250, ("a",): 0, ("c",): 30}
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages: each has its own syllables.
     random.seed(2)
