@@ -101,6 +101,16 @@ def test_overlapping_sources_share_documents(spark):
     assert {tuple(r.sources): r.n for r in mixed.groupBy("sources").agg(F.sum("copies").alias("n")).collect()} == {("a", "b"): 250, ("a",): 0, ("c",): 30}
 
 
+def test_later_documents_fill_what_a_long_one_leaves(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "BORDER_DOCS", 10)
+    # Each long document is a notable share of the source, and some lie where the words run out.
+    docs = spark.createDataFrame([(i, 1000 if i % 5 == 0 else 1) for i in range(1000)], "id long, size long")
+    for seed in range(3):
+        targets = spark.createDataFrame([(None, 100_700.0)], "name string, target double")
+        mixed = source_mix.mix(docs, F.col("size"), F.array(F.lit(None).cast("string")), targets, seed=seed)
+        assert mixed.agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == 100_700
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages: each has its own syllables.
     random.seed(2)
