@@ -17,8 +17,13 @@ from heatledger.sources.tables import read_table, run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sets ``lang`` to the language of the text; documents without any (no text, no letter) go."""
+    """Sets ``lang`` to the language of the text; documents without any (no text, no letter) go.
+
+    If there are no labelled texts to learn from, ``lang`` stays as it is.
+    """
     model = language_id.fit(docs.where(~language_id.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict_language(docs, model).withColumn("lang", F.col("lang_pred"))
     return found.where(F.col("lang") != language_id.UNDETERMINED).select(*docs.columns)
 

@@ -178,3 +178,8 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark):
         encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
         decoded = byte_bpe.decode(encoded, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
         assert sorted(bytes(r.decoded).decode() for r in decoded.collect()) == sorted(r.text or "" for r in docs.collect())
+
+
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "s", 9), (2, "12 !", None, "s", 4), (3, None, "xa", "s", 0), (4, "é", None, None, 1)], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
