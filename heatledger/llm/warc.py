@@ -105,7 +105,8 @@ def write_warc(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
 def read_warc(selected: DataFrame, folder: str) -> DataFrame:
     """The records that the index rows ``selected`` name: page_id, record_type, payload_digest, payload_bytes, refers_to, payload.
 
-    Revisits have an empty payload; the digest and size are those of the full one.
+    The digest and size of a response are taken from the payload that was read.  Revisits have an empty payload; theirs
+    are those that the record names for the full one.
     """
     size = selected.agg(F.sum("bytes")).first()[0] or 0
 
@@ -117,13 +118,14 @@ def read_warc(selected: DataFrame, folder: str) -> DataFrame:
                 with store.open_input_file(f"{path}/{file}") as archive:
                     data = archive.read_at(members[-1][1] - at, at)
                 records = [parse_record(data[a - at : b - at]) for a, b in members]
+                full = [(payload_digest(body), len(body)) if f["WARC-Type"] == "response" else (f["WARC-Payload-Digest"].removeprefix("sha1:"), int(f["WARC-Payload-Length"])) for f, body in records]
                 number = lambda fields, name: int(fields[name]) if fields.get(name) else None
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([number(f, "WARC-Page-ID") for f, _ in records], pa.int64()),
                         pa.array([f["WARC-Type"] for f, _ in records]),
-                        pa.array([f["WARC-Payload-Digest"].removeprefix("sha1:") for f, _ in records]),
-                        pa.array([int(f["WARC-Payload-Length"]) for f, _ in records], pa.int64()),
+                        pa.array([digest for digest, _ in full]),
+                        pa.array([size for _, size in full], pa.int64()),
                         pa.array([number(f, "WARC-Refers-To-Page-ID") for f, _ in records], pa.int64()),
                         pa.array([body for _, body in records], pa.binary()),
                     ],

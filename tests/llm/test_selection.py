@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from heatledger.llm import byte_bpe, language_id, quality_rules, source_mix, vector_search, warc
+from heatledger.llm.common import open_store
 from heatledger.sources.tables import run_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -145,6 +147,20 @@ def test_pages_come_back_from_archives(spark):
     assert warc.read_warc(warc.write_warc(table.limit(0), run_dir(spark, "warc-test")), folder).count() == 0
 
 
+def test_digest_and_size_are_those_of_the_payload_read(spark):
+    # A made-up record, deliberately damaged: its payload lost bytes after the header was written.
+    member, digest = warc.record(1, "u", b"<p>whole</p>", None, False)
+    damaged = gzip.compress(gzip.decompress(member).replace(b"<p>whole</p>\r\n\r\n", b"<p>who"))
+    folder = run_dir(spark, "warc-test")
+    store, path = open_store(folder)
+    store.create_dir(path)
+    with store.open_output_stream(f"{path}/a.warc.gz", compression=None) as file:
+        file.write(damaged)
+    index = spark.createDataFrame([(1, "u", digest, 12, "a.warc.gz", 0, len(damaged))], warc.INDEX)
+    found = warc.read_warc(index, folder).first()
+    assert (found.payload_digest, found.payload_bytes) == (warc.payload_digest(b"<p>who"), 6)
+
+
 def test_search_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 70)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 3)
