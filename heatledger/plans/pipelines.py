@@ -135,7 +135,7 @@ def message_decode_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_weather_messages(spark: SparkSession, root: str) -> DataFrame:
     """Encode every reading as a keyed message, write them to a topic folder, return them as text."""
-    msgs = encode_messages(read_table(spark, root, "weather_readings"))
+    msgs = encode_messages(read_table(spark, root, "weather_readings"), spread=True)
     folder = f"{run_dir(spark, 'publish_weather_messages')}/topic"
     write_topic(msgs, {"format": "files", "path": folder})
     return spark.read.parquet(folder).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

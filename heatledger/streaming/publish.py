@@ -4,7 +4,8 @@ A message is keyed by city and carries one CSV line of the reading's 16
 columns.  Messages are clustered by city and ordered by event time inside
 each city, so a per-key ordered topic (such as one partitioned by key) delivers
 every city's readings in time order; order across cities is free.  This is a
-distributed sort within partitions, not a global sort.
+distributed sort within partitions, not a global sort.  For a target that keeps the
+order of partitions, such as files, a busy city may spread over several of them.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ def _field(df: DataFrame, name: str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def encode_messages(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One ``(key, value)`` message per reading, clustered by key and time-ordered within it."""
+def encode_messages(readings: DataFrame, partitions: int | None = None, spread: bool = False) -> DataFrame:
+    """One ``(key, value)`` message per reading, clustered by key and time-ordered within it.
+
+    With ``spread``, a key may continue in the next partition; otherwise each has one partition.
+    """
     line = F.concat_ws(",", *[_field(readings, c) for c in readings.columns])
     msgs = readings.select(F.col(CITY).alias("key"), line.alias("value"), F.col(TS).alias("_ts"))
-    msgs = msgs.repartition(partitions, "key") if partitions else msgs.repartition("key")
+    deal, by = (msgs.repartitionByRange, ["key", "_ts"]) if spread else (msgs.repartition, ["key"])
+    msgs = deal(partitions, *by) if partitions else deal(*by)
     return msgs.sortWithinPartitions("key", "_ts").drop("_ts")
 
 

@@ -111,6 +111,14 @@ def test_publish_orders_each_city_by_time(spark, sf001):
         last[r["key"]] = (r["_p"], r["t"])
 
 
+def test_busy_city_spreads_over_ordered_partitions(spark, sf001):
+    readings = read_table(spark, sf001, "weather_readings").withColumn("weather_city_name", F.lit("one"))
+    msgs = encode_messages(readings, partitions=4, spread=True)
+    rows = msgs.select(F.spark_partition_id().alias("p"), F.monotonically_increasing_id().alias("i"), F.substring("value", 1, 32).alias("t")).collect()
+    times = [r.t for r in sorted(rows, key=lambda r: r.i)]
+    assert len({r.p for r in rows}) == 4 and times == sorted(times)
+
+
 def test_publish_job_writes_topic(spark, sf001):
     out = pipelines.publish_weather_messages(spark, sf001)
     assert out.count() == read_table(spark, sf001, "weather_readings").count()
