@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import ctypes
 import functools
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark.sql import DataFrame
+
+_WHITE = re.compile(rb"[\x20\x09-\x0D]")
+
 
 class Memo:
     """Results of a pure function, computed in bulk once per distinct argument of a task.
@@ -46,6 +51,25 @@ def portions(texts: Iterable, characters: int = 500_000) -> Iterator[list[str]]:
         yield held
 
 
+def word_lists(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text, cut at ASCII white space, in lists from about ``size`` bytes each.
+
+    So a very long text doesn't need memory for all its words at once.
+    """
+    start = 0
+    while start < len(data):
+        gap = _WHITE.search(data, start + size)
+        end = gap.start() if gap else len(data)
+        yield data[start:end].split()
+        start = end
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Writes ``rows`` to a new folder and returns them as read from there, with a plan of their own."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def releasing(task: Callable[..., Iterator[Any]]) -> Callable[..., Iterator[Any]]:
     """A task function that gives its memory back to the machine when it ends.
 
