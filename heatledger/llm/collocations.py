@@ -104,7 +104,7 @@ def _shards(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
         def shard() -> pa.RecordBatch:
             name = _write(folder, held.arrays())
-            return pa.RecordBatch.from_pydict({"shard": [name], "index": [name], "langs": [list(held.n_words)], "n_words": [list(held.n_words.values())]})
+            return pa.RecordBatch.from_pydict({"shard": [name], "langs": [list(held.n_words)], "n_words": [list(held.n_words.values())]})
 
         for batch in batches:
             langs = iter(batch.column(0).to_pylist())
@@ -135,9 +135,10 @@ class Index:
     levels: list[Phrases]
 
     @classmethod
-    def read(cls, folder: str, shard: str, index: str, words: int) -> Index:
-        values = _read(folder, index, 3 + FIELDS * words)
-        return cls(_read(folder, shard, 2), values[:3], [Phrases(*values[i : i + FIELDS]) for i in range(3, len(values), FIELDS)])
+    def read(cls, folder: str, shard: str, levels: list[str]) -> Index:
+        """The index in the files named ``shard`` and ``levels``, one for each length of phrases."""
+        forward, backward, *names = _read(folder, shard, 5)
+        return cls([forward, backward], names, [Phrases(*_read(folder, level, FIELDS)) for level in levels])
 
     @classmethod
     def of_words(cls, folder: str, shard: str, frequent: np.ndarray) -> Index:
@@ -154,9 +155,6 @@ class Index:
         words = len(self.levels) + 1
         return extend(self.levels[-1], words, self.transforms[words % 2], self.levels[0].key)
 
-    def write(self, folder: str) -> str:
-        return _write(folder, [*self.names, *(values for level in self.levels for values in level.arrays())])
-
 
 def _counts(folder: str, words: int, ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that gives the keys and counts of the shards' phrases of so many words, by ranges of the key."""
@@ -165,12 +163,12 @@ def _counts(folder: str, words: int, ranges: int) -> Callable[[Iterator[pa.Recor
     @releasing
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, index in zip(batch["shard"].to_pylist(), batch["index"].to_pylist(), strict=True):
+            for shard, levels in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if words == 1:
                     ids, keys = _read(folder, shard, 2)
                     sizes = np.bincount(ids, minlength=len(keys) + 1)[1:]
                 else:
-                    found = Index.read(folder, shard, index, words - 1).longer()
+                    found = Index.read(folder, shard, levels).longer()
                     keys, sizes = found.key, found.size
                 ends = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
                 for number in np.flatnonzero(np.diff(ends)).tolist():
@@ -204,27 +202,26 @@ def _add_up(least: int) -> Callable[[pa.Table], pa.Table]:
     return totals
 
 
-def _keep(folder: str, words: int) -> Callable[[pa.Table], pa.Table]:
+def _keep(folder: str, words: int, texts: str) -> Callable[[pa.Table], pa.Table]:
     """A function that adds the frequent phrases of so many words to a shard's index, from all the totals of the shard.
 
-    One row has the names of the shard's files and no totals.
+    One row has the names of the shard's files and no totals.  ``texts`` is the folder of the words from which indexes are made.
     """
 
     def kept(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        shard, index = next((row["shard"], row["index"]) for row in rows if row["range"] is None)
+        shard, levels = next((row["shard"], row["levels"]) for row in rows if row["range"] is None)
         rows = sorted((row for row in rows if row["range"] is not None), key=lambda row: row["range"])
         bits = lambda data, n: np.unpackbits(np.frombuffer(data, np.uint8), count=n).astype(bool)
         frequent = np.flatnonzero(np.concatenate([np.zeros(0, bool), *(bits(row["kept"], row["n"]) for row in rows)]))
         if words == 1:
-            known = Index.of_words(folder, shard, frequent)
-            shard = _write(folder, known.transforms)
+            known = Index.of_words(texts, shard, frequent)
+            shard, level = _write(folder, [*known.transforms, *known.names]), known.levels[0]
         else:
-            known = Index.read(folder, shard, index, words - 1)
-            known.levels.append(known.longer().take(frequent))
-        known.levels[-1].total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(row["totals"], np.int64) for row in rows)])
-        known.levels[-1].named = np.concatenate([np.zeros(0, bool), *(bits(row["named"], len(row["totals"]) // 8) for row in rows)])
-        return pa.table({"shard": [shard], "index": [known.write(folder)]})
+            level = Index.read(folder, shard, levels).longer().take(frequent)
+        level.total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(row["totals"], np.int64) for row in rows)])
+        level.named = np.concatenate([np.zeros(0, bool), *(bits(row["named"], len(row["totals"]) // 8) for row in rows)])
+        return pa.table({"shard": [shard], "levels": [[*levels, _write(folder, level.arrays())]]})
 
     return kept
 
@@ -238,8 +235,8 @@ def _report(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     @releasing
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, index in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                known = Index.read(folder, shard, index, DEPTH)
+            for shard, levels in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                known = Index.read(folder, shard, levels)
                 texts, word_lang, langs = _unpacked(known.names[0]), known.names[1], [lang.decode() for lang in _unpacked(known.names[2])]
                 for words in range(2, DEPTH + 1):
                     level, inside = known.levels[words - 1], np.zeros(len(known.levels[words - 1].key), bool)
@@ -275,21 +272,25 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
     occurrences and ``cuts`` has those of both parts for a cut after each word, and (lang, n): words of each language.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "collocations")
-    files, store = f"{folder}/files", open_store(folder)
-    store[0].create_dir(f"{store[1]}/files")
+    files, texts = f"{folder}/files", f"{folder}/texts"
+    store, path = open_store(folder)
+    store.create_dir(f"{path}/files")
+    store.create_dir(f"{path}/texts")
     named = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    shards = stored(named.mapInArrow(_shards(files), "shard string, index string, langs array<string>, n_words array<long>"), f"{folder}/shards")
+    shards = stored(named.mapInArrow(_shards(texts), "shard string, langs array<string>, n_words array<long>"), f"{folder}/shards")
     each = shards.select(F.explode(F.arrays_zip("langs", "n_words")).alias("s"))
     sizes = stored(each.groupBy(F.col("s.langs").alias("lang")).agg(F.sum("s.n_words").alias("n")), f"{folder}/sizes")
-    n_shards, ranges = shards.count(), math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / RANGE_PHRASES)
-    shards = shards.select("shard", "index")
+    n_shards, ranges = max(1, shards.count()), math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / RANGE_PHRASES)
+    shards = shards.select("shard", F.array().cast("array<string>").alias("levels"))
     for words in range(1, DEPTH + 1):
         # A stated number of partitions: rows are few and small, but each stands for a shard's work.
-        blocks = shards.repartition(n_shards, "shard").mapInArrow(_counts(files, words, ranges), "shard string, range int, keys binary, counts binary")
+        blocks = shards.repartition(n_shards, "shard").mapInArrow(_counts(texts if words == 1 else files, words, ranges), "shard string, range int, keys binary, counts binary")
         totals = blocks.groupBy("range").applyInArrow(_add_up(least), "shard string, range int, n int, kept binary, totals binary, named binary")
         totals = stored(totals, f"{folder}/totals-{words}").unionByName(shards, allowMissingColumns=True)
-        kept = totals.repartition(n_shards, "shard").groupBy("shard").applyInArrow(_keep(files, words), "shard string, index string")
+        kept = totals.repartition(n_shards, "shard").groupBy("shard").applyInArrow(_keep(files, words, texts), "shard string, levels array<string>")
         shards = stored(kept, f"{folder}/shards-{words}")
+        if words == 1:
+            store.delete_dir(f"{path}/texts")
     return shards.repartition(n_shards, "shard").mapInArrow(_report(files), "lang string, phrase string, a long, cuts array<struct<l: long, r: long>>"), sizes
 
 

@@ -59,10 +59,11 @@ class Phrases:
     named: np.ndarray
 
     def arrays(self) -> list[np.ndarray]:
-        return [getattr(self, f.name) for f in fields(self)]
+        """All fields; places and sizes within an index take 32 bits."""
+        return [values.astype(np.int32) if f.name not in ("key", "total", "named") else values for f in fields(self) for values in [getattr(self, f.name)]]
 
     def take(self, at: np.ndarray) -> Phrases:
-        return Phrases(*(a[at] if len(a) else a for a in self.arrays()))
+        return Phrases(*(values[at] if len(values) else values for values in vars(self).values()))
 
 
 def single_words(keys: np.ndarray, ids: np.ndarray) -> Phrases:
@@ -83,7 +84,7 @@ def extend(known: Phrases, words: int, transformed: np.ndarray, word_keys: np.nd
 
     Even lengths grow at the front, by the forward transform; odd ones at the end, by the backward one.
     """
-    front, n = words % 2 == 0, known.size
+    front, n = words % 2 == 0, known.size.astype(np.int64)
     if not len(n):
         return known.take(np.zeros(0, np.int64))
     starts, others = (known.start, known.back) if front else (known.back, known.start)

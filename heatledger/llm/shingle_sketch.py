@@ -183,8 +183,8 @@ class Links:
     def compare_rest(self) -> None:
         """Compares all sets that share a bucket and are in different groups.
 
-        Groups are cut into tiles of bounded size.  A set that meets any set of a tile is compared with the whole tile, in
-        one task, so a large group makes few rows.
+        The largest group of each bucket is cut into tiles of bounded size, and the other sets of the bucket are compared with
+        whole tiles.  Those others form tiles of the bucket, to be compared among themselves.  So no pairs are listed.
         """
         folder = f"{self.folder}/rest"
         apart = stored(self.apart(), f"{folder}/apart")
@@ -194,37 +194,45 @@ class Links:
         tiled = stored(nodes.join(totals, "root").withColumn("part", F.expr("pmod(xxhash64(node), parts)")).drop("parts"), f"{folder}/tiled")
         marked = stored(apart.join(stored(largest, f"{folder}/largest"), "bucket").join(tiled.select("node", "part"), "node"), f"{folder}/marked")
 
-        others = marked.where("root <> largest").select("bucket", "node", "n", F.col("root").alias("own"))
-        tiles = marked.select("bucket", "root", "part", "largest").distinct()
-        meets = others.join(tiles, "bucket").where("root <> own AND (root = largest OR own < root)")
-        meets = stored(meets.select("root", "part", "node", "n").distinct(), f"{folder}/meets")
-        chunks = stored(meets.groupBy("root", "part").agg(F.ceil(F.sum("n") / TILE_ITEMS).alias("chunks")), f"{folder}/chunks")
-        callers = meets.join(chunks, ["root", "part"]).select("root", "part", F.expr("pmod(xxhash64(node), chunks)").alias("chunk"), F.lit(True).alias("calls"), "node")
-        called = tiled.join(chunks, ["root", "part"]).select("root", "part", F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk"), F.lit(False).alias("calls"), "node")
-        key = ["root", "part", "chunk"]
-        sides = callers.union(called).join(self.sets, "node").repartition(*key).sortWithinPartitions(*key, "calls")
-        links = sides.select(*key, "calls", "node", "items").mapInArrow(_tile_links(self.percent), "a long, b long")
+        others = stored(marked.where("root <> largest").select("bucket", "node", "n"), f"{folder}/others")
+        # Tiles of a group (root, part) and the sets that call on them, a bounded chunk at a time.
+        tiles = marked.where("root = largest").select("bucket", F.col("root").alias("tile"), "part").distinct()
+        meets = stored(others.join(tiles, "bucket").select("tile", "part", "node", "n").distinct(), f"{folder}/meets")
+        chunks = stored(meets.groupBy("tile", "part").agg(F.ceil(F.sum("n") / TILE_ITEMS).alias("chunks")), f"{folder}/chunks")
+        callers = meets.join(chunks, ["tile", "part"]).select("tile", "part", F.expr("pmod(xxhash64(node), chunks)").alias("chunk"), F.lit(True).alias("calls"), "node")
+        own = tiled.withColumnRenamed("root", "tile").join(chunks, ["tile", "part"])
+        called = own.select("tile", "part", F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk"), F.lit(False).alias("calls"), "node")
+        # Tiles of a bucket: each part calls on itself and on those before it.  Negative numbers keep them apart from groups.
+        parts = stored(others.groupBy("bucket").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / TILE_ITEMS).alias("parts")).where("sets > 1"), f"{folder}/parts")
+        dealt = others.join(parts, "bucket").withColumn("own", F.expr("pmod(xxhash64(node), parts)"))
+        among = dealt.select(F.col("bucket").alias("tile"), F.explode(F.expr("sequence(0, own)")).alias("part"), F.expr("-1 - own").alias("chunk"), F.lit(True).alias("calls"), "node")
+        among = among.union(dealt.select("bucket", "own", F.explode(F.expr("sequence(-1 - own, -parts)")), F.lit(False), "node"))
+        key = ["tile", "part", "chunk"]
+        sides = callers.union(called).union(among).join(nodes.select("node", "root"), "node").join(self.sets, "node")
+        sides = sides.repartition(*key).sortWithinPartitions(*key, "calls")
+        links = sides.select(*key, "calls", "node", "root", "items").mapInArrow(_tile_links(self.percent), "a long, b long")
         stored(links.withColumn("linked", F.lit(True)), f"{folder}/links")
         self.found.append(f"{folder}/links")
         self.groups = connected_components(nodes.sparkSession.read.parquet(*self.found).where("linked").select("a", "b"))
 
 
 def _tile_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that compares the sets which call on a tile with its own, and links each to one at most.
+    """A task function that compares the sets which call on a tile with its own, and links each to one of every other group.
 
-    Rows come sorted by tile (root, part, chunk), a tile's own sets first.
+    Rows come sorted by tile, part and chunk, a tile's own sets first.
     """
 
     @releasing
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, nodes, own, index = None, [], [], None
+        tile, nodes, roots, own, index = None, [], [], [], None
         for batch in batches:
             links = []
-            for *key, calls, node, items in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for *key, calls, node, root, items in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if key != tile:
-                    tile, nodes, own, index = key, [], [], None
+                    tile, nodes, roots, own, index = key, [], [], [], None
                 if not calls:
                     nodes.append(node)
+                    roots.append(root)
                     own.append(np.frombuffer(items, np.uint64))
                     continue
                 if index is None:
@@ -236,8 +244,7 @@ def _tile_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 at = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
                 common = np.bincount(index[1][at], minlength=len(own))
                 near = np.flatnonzero(common * 100 >= (sizes + len(values) - common) * percent)
-                if len(near):
-                    links.append((node, nodes[near[0]]))
+                links += [(node, other) for group, other in {roots[i]: nodes[i] for i in near}.items() if group != root]
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
@@ -249,7 +256,8 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85) -> DataF
 
     Returns doc_id, n_shingles (distinct), component_id (the smallest doc_id that links reach, in any number of steps)
     and kept (doc_id = component_id).  Texts without words are linked with nothing.  Rows without a doc_id link others but
-    name no group and aren't kept; rows that repeat the smallest doc_id are all kept.
+    name no group and aren't kept; rows that repeat the smallest doc_id are all kept.  Much below 80 percent, more and more
+    links are missed.
     """
     folder = run_dir(docs.sparkSession, "shingle-sketch")
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
