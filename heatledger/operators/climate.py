@@ -25,6 +25,15 @@ def readable_rows(df: DataFrame, require_country: bool = True, value: str = T) -
     return out.where(cond)
 
 
+#: Monthly means that can be real, in degrees Celsius.
+PLAUSIBLE = (-90.0, 60.0)
+
+
+def plausible_rows(df: DataFrame, require_country: bool = True) -> DataFrame:
+    """Readable, dated rows whose temperature can be real; sentinels such as -999 are missing values."""
+    return readable_rows(df, require_country).where(F.col(T).between(*PLAUSIBLE))
+
+
 def _years(lo: int, hi: int):
     # Implied by lo <= year(dt) <= hi for valid dates; lets Parquet skip row groups.
     return (F.col("dt") >= F.lit(f"{lo:04d}")) & (F.col("dt") < F.lit(f"{hi + 1:04d}"))
@@ -145,6 +154,17 @@ def warmest_decade_per_country(country: DataFrame) -> DataFrame:
     return decade_means(country).groupBy("Country").agg(best.alias("b")).select("Country", "b.Decade", F.col(f"b.{T}").alias(T))
 
 
+def country_temperature_extremes_by_decade(country: DataFrame) -> DataFrame:
+    """Each country's highest and lowest monthly temperature per decade, and the earliest month of each."""
+    day = F.date_format("date", "yyyy-MM-dd")
+    return plausible_rows(country).groupBy("Country", decade_of(F.col("date")).alias("Decade")).agg(
+        F.max(T).alias("max_temp"),
+        F.min_by(day, F.struct(-F.col(T), F.col("date"))).alias("max_dt"),
+        F.min(T).alias("min_temp"),
+        F.min_by(day, F.struct(F.col(T), F.col("date"))).alias("min_dt"),
+    )
+
+
 def decade_over_decade_change(country: DataFrame) -> DataFrame:
     """Each country's decade mean and its change from exactly ten years before."""
     means = decade_means(country)

@@ -79,6 +79,14 @@ FROM c JOIN k USING (Country)
 ORDER BY TempDifference DESC, Country, City LIMIT 10
 """
 
+COUNTRY_TEMPERATURE_EXTREMES_BY_DECADE_SQL = f"""
+WITH r AS (SELECT Country, CAST(floor(year({_D}) / 10) * 10 AS BIGINT) AS Decade, {_T} AS t, dt FROM country_temps
+           WHERE Country IS NOT NULL AND {_D} IS NOT NULL AND {_T} BETWEEN -90 AND 60),
+m AS (SELECT Country, Decade, max(t) AS max_temp, min(t) AS min_temp FROM r GROUP BY ALL)
+SELECT Country, Decade, max_temp, min(dt) FILTER (t = max_temp) AS max_dt, min_temp, min(dt) FILTER (t = min_temp) AS min_dt
+FROM r JOIN m USING (Country, Decade) GROUP BY Country, Decade, max_temp, min_temp
+"""
+
 WARMEST_CENTURY_SQL = f"""
 SELECT CAST(floor(year({_D}) / 100) AS BIGINT) AS Century, avg({_num('LandAndOceanAverageTemperature')}) AS LandAndOceanAverageTemperature
 FROM global_temps

@@ -21,7 +21,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatledger.functions import haversine_km, signed_coordinate
+from heatledger.functions import haversine_km, month_from_index, month_index, signed_coordinate
+from heatledger.operators.climate import T, plausible_rows
 from heatledger.sources.tables import ensure_checkpoint_dir
 
 SITE = ["City", "Country", "Latitude", "Longitude"]
@@ -44,6 +45,27 @@ def site_points(city: DataFrame) -> DataFrame:
     return pts.withColumn("x", F.cos(rl) * F.cos(rn)).withColumn("y", F.cos(rl) * F.sin(rn)).withColumn("z", F.sin(rl))
 
 
+def gridded_land_anomaly(city: DataFrame, degrees: int = 5, base: tuple[int, int] = (1951, 1980)) -> DataFrame:
+    """Monthly land temperature index: site anomalies averaged in grid cells, then over the cells by their area.
+
+    An anomaly is a site's departure from its own mean for the calendar month over ``base``.  Cells hold their southern and
+    western edges; the north pole belongs to the cells below it, and 180E is 180W.  Many sites in one place weigh no more than
+    a single one elsewhere.  Returns dt (first day of the month), land_anomaly, cells and sites.
+    """
+    lat, lon = signed_coordinate(F.col("Latitude"), "N", "S"), signed_coordinate(F.col("Longitude"), "E", "W")
+    rows = plausible_rows(city, require_country=False).withColumns({"lat": lat, "lon": lon}).where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+    monthly = rows.groupBy(*SITE, "lat", "lon", month_index(F.col("date")).alias("mi")).agg(F.avg(T).alias("value"))
+    in_base = F.floor(F.col("mi") / 12).between(*base)
+    normal = F.avg(F.when(in_base, F.col("value"))).over(Window.partitionBy(*SITE, F.pmod("mi", F.lit(12))))
+    row = F.floor(F.least(F.col("lat"), F.lit(90 - degrees / 2)) / degrees)
+    column = F.floor(F.when(F.col("lon") == 180, -180).otherwise(F.col("lon")) / degrees)
+    anomalies = monthly.withColumn("anomaly", F.col("value") - normal).where("anomaly IS NOT NULL")
+    cells = anomalies.groupBy("mi", row.alias("row"), column.alias("column")).agg(F.avg("anomaly").alias("anomaly"), F.count("*").alias("sites"))
+    area = F.cos(F.radians((F.col("row") + 0.5) * degrees))
+    index = cells.groupBy("mi").agg((F.sum(F.col("anomaly") * area) / F.sum(area)).alias("land_anomaly"), F.count("*").alias("cells"), F.sum("sites").alias("sites"))
+    return index.select(F.date_format(month_from_index(F.col("mi")), "yyyy-MM-dd").alias("dt"), "land_anomaly", "cells", "sites")
+
+
 def _cells(df: DataFrame, size: float, prefix: str = "c", source: str = "") -> DataFrame:
     """Integer cell coordinates ``<prefix>x/y/z`` of the vector ``<source>x/y/z``."""
     return df.withColumns({f"{prefix}{a}": F.floor(F.col(f"{source}{a}") / size) for a in "xyz"})

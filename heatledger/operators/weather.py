@@ -63,6 +63,53 @@ def windiest_hours_per_city(readings: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select(CITY, "rank", TS, "wind_speed")
 
 
+def heat_waves(readings: DataFrame, hot_tenths: int = 9, least_days: int = 3) -> DataFrame:
+    """Runs of at least ``least_days`` days in a row on which a city is hotter than on ``hot_tenths`` tenths of its days.
+
+    The threshold is the least of a city's daily maxima that so many of its days don't exceed.  A date without readings ends
+    a run.  Readings are first reduced to one row per city and day, which every later step works on.
+    """
+    daily = readings.groupBy(CITY, utc_day(F.col(TS)).alias("day")).agg(F.max("weather_temp_max").alias("peak"))
+    city = Window.partitionBy(CITY)
+    ranked = daily.withColumns({"rank": F.row_number().over(city.orderBy("peak")), "n": F.count("*").over(city)})
+    threshold = F.min(F.when(F.col("rank") * 10 >= F.col("n") * hot_tenths, F.col("peak"))).over(city)
+    hot = ranked.withColumn("threshold", threshold).where("peak > threshold")
+    # Days in a row have the same distance to their number.
+    run = F.date_sub("day", F.row_number().over(city.orderBy("day")))
+    waves = hot.withColumn("run", run).groupBy(CITY, "run", "threshold").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count("*").cast("int").alias("days"), F.max("peak").alias("peak_temp")
+    )
+    return waves.where(F.col("days") >= least_days).select(CITY, "start_day", "end_day", "days", "peak_temp", "threshold")
+
+
+MEASURES = ("weather_temp", "weather_humidity", "weather_wind_speed")
+
+
+def typical_months(readings: DataFrame) -> DataFrame:
+    """For each city and calendar month, the year whose readings are distributed most like those of all years.
+
+    A year's distance is, for each of ``MEASURES``, the mean gap between its own cumulative share at each of its readings and
+    the share over all years; the plain mean of the three counts.  Distances that differ by no more than 1e-9 are equal, and the
+    earliest such year is chosen.  Returns city, month, year, distance and candidates (years with readings in that month).
+    """
+    day = utc_day(F.col(TS))
+    listed = F.explode(F.array(*[F.struct(F.lit(i).alias("measure"), F.col(m).alias("value")) for i, m in enumerate(MEASURES)]))
+    values = readings.select(CITY, F.month(day).alias("month"), F.year(day).alias("year"), listed.alias("m")).select(CITY, "month", "year", "m.*")
+    keys = [CITY, "month", "measure"]
+    counted = values.groupBy(*keys, "year", "value").agg(F.count("*").alias("n"))
+
+    def share(*by: str) -> F.Column:
+        own = Window.partitionBy(*by)
+        return F.sum("n").over(own.orderBy("value").rangeBetween(Window.unboundedPreceding, 0)) / F.sum("n").over(own)
+
+    gaps = counted.withColumn("all", share(*keys)).withColumn("gap", F.abs(share(*keys, "year") - F.col("all")))
+    each = gaps.groupBy(*keys, "year").agg((F.sum(F.col("gap") * F.col("n")) / F.sum("n")).alias("distance"))
+    years = each.groupBy(CITY, "month", "year").agg(F.avg("distance").alias("distance"))
+    month = Window.partitionBy(CITY, "month")
+    near = years.withColumns({"least": F.min("distance").over(month), "candidates": F.count("*").over(month).cast("int")}).where("distance <= least + 1e-9")
+    return near.groupBy(CITY, "month").agg(F.min("year").alias("year"), F.min_by("distance", "year").alias("distance"), F.first("candidates").alias("candidates"))
+
+
 def reading_preference(df: DataFrame) -> F.Column:
     """A total order on readings: later time, then warmer, then more humid, then the whole row.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.operators import approx, cleaning, climate, learning, quality, reports, sites, spatial, weather
+from heatledger.operators import approx, cleaning, climate, homogeneity, learning, quality, reports, sites, spatial, weather
 from heatledger.streaming import arrivals, decode
 from heatledger.sources.tables import read_table
 
@@ -204,6 +204,18 @@ def temperature_histogram(spark: SparkSession, root: str) -> DataFrame:
     return sites.temperature_histogram(_raw(spark, root, "city_temps"))
 
 
+def country_temperature_extremes_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return climate.country_temperature_extremes_by_decade(_raw(spark, root, "country_temps"))
+
+
+def gridded_land_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.gridded_land_anomaly(_raw(spark, root, "city_temps"))
+
+
+def site_series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return homogeneity.site_series_breaks(_raw(spark, root, "city_temps"), _raw(spark, root, "country_temps"))
+
+
 # Data quality.
 
 
@@ -238,6 +250,10 @@ def windiest_hours_per_city(spark: SparkSession, root: str) -> DataFrame:
     return weather.windiest_hours_per_city(_raw(spark, root, "weather_readings"))
 
 
+def heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    return weather.heat_waves(_raw(spark, root, "weather_readings"))
+
+
 # Sketches.
 
 

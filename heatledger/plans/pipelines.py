@@ -13,11 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.operators import cleaning, quality, reports
+from heatledger.operators import cleaning, homogeneity, quality, reports, weather
 from heatledger.sources.csv import csv_scan, land_raw, write_raw
 from heatledger.sources.tables import read_table, run_dir, write_table
 from heatledger.streaming.decode import message_decode_errors as decode_errors
-from heatledger.streaming.publish import encode_messages, write_topic
+from heatledger.streaming.publish import encode_messages, read_topic, write_topic
 
 DATASETS = ("city_temps", "country_temps", "global_temps")
 
@@ -138,4 +138,24 @@ def publish_weather_messages(spark: SparkSession, root: str) -> DataFrame:
     msgs = encode_messages(read_table(spark, root, "weather_readings"), spread=True)
     folder = f"{run_dir(spark, 'publish_weather_messages')}/topic"
     write_topic(msgs, {"format": "files", "path": folder})
-    return spark.read.parquet(folder).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    return read_topic(spark, folder)
+
+
+def homogenised_site_series(spark: SparkSession, root: str) -> DataFrame:
+    """Write every site's series without the jumps of its instruments as a table; return the corrected stretches."""
+    folder, city = run_dir(spark, "homogenised_site_series"), read_table(spark, root, "city_temps")
+    write_table(homogeneity.site_segments(city, read_table(spark, root, "country_temps")), f"{folder}/segments")
+    segments = spark.read.parquet(f"{folder}/segments")
+    write_table(homogeneity.corrected_series(city, segments), f"{folder}/series")
+    return segments
+
+
+def typical_weather_year(spark: SparkSession, root: str) -> DataFrame:
+    """Write all readings of each city's most typical months as one table; return the months chosen."""
+    folder, readings = run_dir(spark, "typical_weather_year"), read_table(spark, root, "weather_readings")
+    write_table(weather.typical_months(readings), f"{folder}/months")
+    months = spark.read.parquet(f"{folder}/months")
+    day = weather.utc_day(F.col(weather.TS))
+    dated = readings.withColumns({"month": F.month(day), "year": F.year(day)})
+    write_table(dated.join(months.select(weather.CITY, "month", "year"), [weather.CITY, "month", "year"]).select(*readings.columns), f"{folder}/readings")
+    return months

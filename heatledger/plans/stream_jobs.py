@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from heatledger.operators import weather
 from heatledger.sources.merge_table import MergeTable
 from heatledger.sources.tables import read_table, read_table_stream, run_dir
-from heatledger.streaming import aggregates
+from heatledger.streaming import aggregates, archive
 from heatledger.streaming.decode import decode_observations
 from heatledger.streaming.sinks import message_source, microbatch_sink
 
@@ -127,6 +127,13 @@ def dedup_weather_messages(spark: SparkSession, root: str) -> DataFrame:
     return table.read(spark)
 
 
+def weather_topic_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The topic kept for good, without resends and bad messages; returns what the archive holds of each day."""
+    work = run_dir(spark, "weather_topic_archive")
+    _await(archive.archive_stream(read_table_stream(spark, root, TOPIC), f"{work}/archive", f"{work}/quarantine", f"{work}/checkpoint"))
+    return archive.archived_days(archive.read_archive(spark, f"{work}/archive"))
+
+
 def wind_mean_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Running wind means upserted per micro-batch: cities a batch did not touch keep their rows."""
     return _single(spark, root, "wind_mean_table_upsert", aggregates.running_wind_mean, [CITY])

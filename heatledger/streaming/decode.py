@@ -88,6 +88,16 @@ def decode_observations(messages: DataFrame, value: str = "value", keep: tuple[s
     return parsed.select(*[F.col(k) for k in keep], *cols)
 
 
+def error_reason(text: Column, fields: Column) -> Column:
+    """Why a message of ``text`` with the ``fields`` of :func:`split_fields` doesn't decode cleanly; null if it does."""
+    bad = F.lit(False)
+    for i, (_, kind) in enumerate(OBSERVATION_FIELDS):
+        bad = bad | F.coalesce(bad_field(fields[f"f{i}"], kind), F.lit(False))
+    # The parser takes an empty line for a whole record of nulls.
+    miscounted = fields["wrong_count"].isNotNull() | (text == "")
+    return F.when(miscounted, F.lit("field_count")).when(bad, F.lit("bad_value"))
+
+
 def message_decode_errors(messages: DataFrame) -> DataFrame:
     """Messages that do not decode cleanly, with the reason.
 
@@ -97,10 +107,5 @@ def message_decode_errors(messages: DataFrame) -> DataFrame:
     """
     text = message_text(F.col("value"))
     parsed = messages.select("partition", "offset", text.alias("value"), split_fields(text).alias("_f"))
-    bad = F.lit(False)
-    for i, (_, kind) in enumerate(OBSERVATION_FIELDS):
-        bad = bad | F.coalesce(bad_field(F.col(f"_f.f{i}"), kind), F.lit(False))
-    # The parser takes an empty line for a whole record of nulls.
-    miscounted = F.col("_f.wrong_count").isNotNull() | (F.col("value") == "")
-    reason = F.when(miscounted, F.lit("field_count")).when(bad, F.lit("bad_value"))
+    reason = error_reason(F.col("value"), F.col("_f"))
     return parsed.select("partition", "offset", "value", reason.alias("reason")).where(F.col("reason").isNotNull())

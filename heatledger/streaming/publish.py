@@ -10,7 +10,7 @@ order of partitions, such as files, a busy city may spread over several of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
@@ -50,7 +50,10 @@ def encode_messages(readings: DataFrame, partitions: int | None = None, spread:
 
 
 def write_topic(messages: DataFrame, target: dict) -> None:
-    """Send messages to the topic: Kafka when ``target`` says so, else a Parquet folder."""
+    """Send messages to the topic: Kafka when ``target`` says so, else a Parquet folder.
+
+    A folder also keeps each message's place in the order (``sequence``), as files aren't read back in the order written.
+    """
     out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if target.get("format") == "kafka":
         (
@@ -60,4 +63,10 @@ def write_topic(messages: DataFrame, target: dict) -> None:
             .save()
         )
     else:
-        out.write.mode("overwrite").parquet(target["path"])
+        out.withColumn("sequence", F.monotonically_increasing_id()).write.mode("overwrite").parquet(target["path"])
+
+
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """Messages of a topic folder in the order in which they were sent, as text."""
+    sent = spark.read.parquet(path).orderBy("sequence")
+    return sent.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

@@ -33,6 +33,7 @@ CASES = [
     ("countries_warming_faster_than_land", batch_jobs.countries_warming_faster_than_land, duckdb_sql.COUNTRIES_WARMING_FASTER_THAN_LAND_SQL),
     ("global_decade_means", batch_jobs.global_decade_means, duckdb_sql.GLOBAL_DECADE_MEANS_SQL),
     ("global_diurnal_range_by_year", batch_jobs.global_diurnal_range_by_year, duckdb_sql.GLOBAL_DIURNAL_RANGE_BY_YEAR_SQL),
+    ("country_temperature_extremes_by_decade", batch_jobs.country_temperature_extremes_by_decade, duckdb_sql.COUNTRY_TEMPERATURE_EXTREMES_BY_DECADE_SQL),
     ("warmest_decade_per_country", batch_jobs.warmest_decade_per_country, duckdb_sql.WARMEST_DECADE_PER_COUNTRY_SQL),
     ("decade_over_decade_change", batch_jobs.decade_over_decade_change, duckdb_sql.DECADE_OVER_DECADE_CHANGE_SQL),
     ("rolling_12_month_country_mean", batch_jobs.rolling_12_month_country_mean, duckdb_sql.ROLLING_12_MONTH_COUNTRY_MEAN_SQL),
