@@ -10,7 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _WHITE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -64,6 +65,14 @@ def word_lists(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
         start = end
 
 
+def packed(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """All columns of ``rows`` as one, ``row``, beside others made from them.
+
+    Whatever names are added later, none clashes with a column of ``rows``; selecting ``row.*`` gives them back.
+    """
+    return rows.select(F.struct(*[F.col(f"`{name}`") for name in rows.columns]).alias("row"), *columns)
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Writes ``rows`` to a new folder and returns them as read from there, with a plan of their own."""
     rows.write.parquet(path)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -22,12 +23,12 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatledger.llm import huffman
-from heatledger.llm.common import Memo, open_store, portions, read_local_file, releasing
+from heatledger.llm.common import Memo, open_store, portions, read_local_file, releasing, stored
 from heatledger.sources.tables import read_table, run_dir
 
 #: Ids after which a block ends; a longer document makes a longer block.
@@ -35,9 +36,13 @@ BLOCK_IDS = 250_000
 #: Bytes of blocks that one task reads.
 TASK_BYTES = 16 << 20
 INDEX = pa.schema([("part", pa.int64()), ("file", pa.string()), ("at", pa.int64()), ("bytes", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64())])
-STAGED = pa.schema([("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("ids", pa.large_binary())])
 #: Size of the table of known words; most of the work is encoding words that aren't in it.
 MEMO_CHARACTERS = 4_000_000
+#: The first character after the Latin letters and combining marks, whose lower case depends on no context.
+LATIN_END = "\u0370"
+#: Byte-level tokenizers spell visible bytes as themselves and the others, in order, as the characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 HEADER = np.dtype([("docs", "<i8"), ("ids", "<i8"), ("words", "<i8")])
 
 
@@ -55,7 +60,7 @@ class WordTokenizer:
         self.model, self.pieces = self.tokenizer.model, regex.compile(split["pattern"]["Regex"])
         self.added = [token["content"] for token in parts["added_tokens"]]
         steps = (parts["normalizer"] or {}).get("normalizers", [])
-        # NFC and white space don't touch a word of visible ASCII, so such words may go to the model at once.
+        # These steps do little to a word of visible Latin letters and signs, so such words may go to the model at once.
         self.direct = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
 
     def _encode(self, keys: list[bytes]) -> list[bytes]:
@@ -64,9 +69,12 @@ class WordTokenizer:
         others = []
         tokenize, cut = self.model.tokenize, self.pieces.findall
         for word in words:
-            if self.direct and word.isascii() and word.isprintable() and not ("<" in word and any(a in word for a in self.added)):
-                lower = word.lower()
-                ids[word] = [token.id for piece in ((lower,) if lower.isalpha() else cut(lower)) for token in tokenize(piece)]
+            if self.direct and word.isprintable() and max(word) < LATIN_END and not ("<" in word and any(a in word for a in self.added)):
+                lower = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+                pieces = (lower,) if lower.isalpha() else cut(lower)
+                if not word.isascii():
+                    pieces = [piece.encode().decode("latin-1").translate(BYTE_CHARACTERS) for piece in pieces]
+                ids[word] = [token.id for piece in pieces for token in tokenize(piece)]
             else:
                 others.append(word)
         ids.update((word, e.ids) for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True))
@@ -84,84 +92,79 @@ def _split_step(definition: dict) -> dict | None:
     return next((s for s in pre.get("pretokenizers", [pre]) if s.get("type") == "Split" and s["behavior"] == "Removed" and s["invert"]), None)
 
 
+def _tokenized(text: Column, definition: str, end_id: int, kind: str) -> Column:
+    """The ids of each text, its end id included, as binary numbers of the given kind."""
+
+    @F.arrow_udf("binary")
+    @releasing
+    def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenize = WordTokenizer(definition, end_id)
+        for batch in batches:
+            yield pa.array([np.frombuffer(ids, "<u4").astype(kind).tobytes() for texts in portions(batch) for ids in tokenize(texts)], pa.binary())
+
+    return tokenized(text)
+
+
 def write_archive(docs: DataFrame, folder: str, definition: str, end_id: int) -> None:
     """Writes ``docs`` (doc_id, text) below ``folder``: ``ids/*.bin``, ``lengths.bin`` and the index ``index.parquet``.
 
     Documents without an id come first.  Equal ids are ordered by a hash of their texts; equal rows are
-    interchangeable.  ``folder`` must be new and reachable by all tasks.  The sorted documents are tokenised once, into
-    compressed staging files; with the counts of all ids known, these are coded and then deleted.
+    interchangeable.  ``folder`` must be new and reachable by all tasks.  Documents are tokenised once, as they come; only
+    their ids are sorted, and coded when the counts of all ids are known.
     """
     spark, size = docs.sparkSession, max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
     store, path = open_store(folder)
     store.create_dir(f"{path}/ids")
-    store.create_dir(f"{path}/staged")
+    tokens = stored(docs.select("doc_id", F.xxhash64("text").alias("tie"), _tokenized(F.col("text"), definition, end_id, kind).alias("ids")), f"{folder}/tokens")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(size, np.int64)
+        for batch in batches:
+            times += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=size)
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_pydict({"id": used, "times": times[used]})
+
+    # One number per vocabulary entry.
+    totals = tokens.select("ids").mapInArrow(counted, "id long, times long").groupBy("id").agg(F.sum("times").alias("n")).toPandas()
+    counts = np.zeros(size, np.int64)
+    counts[totals["id"].to_numpy(np.int64)] = totals["n"]
+    lengths = huffman.code_lengths(counts)
+    with store.open_output_stream(f"{path}/lengths.bin") as file:
+        file.write(lengths.tobytes())
 
     @releasing
-    def staged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize, times = WordTokenizer(definition, end_id), np.zeros(size, np.int64)
-        store, path = open_store(f"{folder}/staged")
-        name, doc_ids, ids = uuid.uuid4().hex, [], []
-        with store.open_output_stream(f"{path}/{name}", compression=None) as file, pa.ipc.new_stream(file, STAGED, options=pa.ipc.IpcWriteOptions(compression="zstd")) as blocks:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, part = huffman.canonical_codes(lengths), TaskContext.get().partitionId()
+        store, path = open_store(f"{folder}/ids")
+        name, before, rows, doc_ids, ids, held = f"{uuid.uuid4().hex}.bin", 0, [], [], [], 0
+        with store.open_output_stream(f"{path}/{name}", compression=None) as file:
 
             def end_block() -> None:
-                counts = np.array([len(i) // 4 for i in ids], np.int64)
-                joined = np.frombuffer(b"".join(ids), "<u4")
-                np.add(times, np.bincount(joined, minlength=size), out=times)
-                narrow = joined.astype("<u2" if size <= 1 << 16 else "<u4").tobytes()
-                blocks.write_batch(pa.record_batch([pa.array([doc_ids], pa.list_(pa.int64())), pa.array([counts]), pa.array([narrow], pa.large_binary())], schema=STAGED))
+                nonlocal before, held
+                data, n_ids = block(pa.array(doc_ids, pa.int64()), np.array([len(i) for i in ids], np.int64), np.concatenate(ids), lengths, codes)
+                rows.append((part, name, file.tell(), len(data), before, n_ids))
+                file.write(data)
+                before, held = before + n_ids, 0
                 doc_ids.clear()
                 ids.clear()
 
-            held = 0
             for batch in batches:
-                keys = iter(batch.column(0).to_pylist())
-                for texts in portions(batch.column(1)):
-                    for coded in tokenize(texts):
-                        doc_ids.append(next(keys))
-                        ids.append(coded)
-                        held += len(coded) // 4
-                        if held >= BLOCK_IDS:
-                            end_block()
-                            held = 0
+                for doc_id, own in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    doc_ids.append(doc_id)
+                    ids.append(np.frombuffer(own.as_buffer().to_pybytes(), kind))
+                    held += len(ids[-1])
+                    if held >= BLOCK_IDS:
+                        end_block()
             if doc_ids:
                 end_block()
-        used = np.flatnonzero(times)
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "staged": [name], "used": [used], "times": [times[used]]})
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), INDEX.types, strict=True)], schema=INDEX)
 
     order = ["doc_id", "tie", "row"]
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("row"))
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    ordered.mapInArrow(staged, "part long, staged string, used array<long>, times array<long>").write.parquet(f"{folder}/staged.parquet")
-    parts = spark.read.parquet(f"{folder}/staged.parquet")
-
-    # One number per vocabulary entry.
-    totals = parts.select(F.explode(F.arrays_zip("used", "times")).alias("c")).groupBy("c.used").agg(F.sum("c.times").alias("n")).toPandas()
-    counts = np.zeros(size, np.int64)
-    counts[totals["used"].to_numpy(np.int64)] = totals["n"]
-    lengths = huffman.code_lengths(counts)
-    with store.open_output_stream(f"{path}/lengths.bin") as file:
-        file.write(lengths.tobytes())
-
-    @releasing
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = huffman.canonical_codes(lengths)
-        store, path = open_store(folder)
-        for batch in batches:
-            for part, staged_name in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                name, before, rows = f"{uuid.uuid4().hex}.bin", 0, []
-                with store.open_input_stream(f"{path}/staged/{staged_name}", compression=None) as source, store.open_output_stream(f"{path}/ids/{name}", compression=None) as file:
-                    for staged_block in pa.ipc.open_stream(source):
-                        data, n_ids = block(staged_block.column(0)[0].values, staged_block.column(1)[0].values.to_numpy(), np.frombuffer(staged_block.column(2)[0].as_buffer(), "<u2" if size <= 1 << 16 else "<u4"), lengths, codes)
-                        rows.append((part, name, file.tell(), len(data), before, n_ids))
-                        file.write(data)
-                        before += n_ids
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), INDEX.types, strict=True)], schema=INDEX)
-
-    n_parts = max(1, parts.count())
-    spread = parts.select("part", "staged").repartition(n_parts)
-    spread.mapInArrow(coded, "part long, file string, at long, bytes long, ids_before long, n_ids long").write.parquet(f"{folder}/index.parquet")
-    store.delete_dir(f"{path}/staged")
+    ordered = tokens.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+    ordered.mapInArrow(coded, "part long, file string, at long, bytes long, ids_before long, n_ids long").write.parquet(f"{folder}/index.parquet")
+    store.delete_dir(f"{path}/tokens")
 
 
 def block(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, int]:
