@@ -1,9 +1,8 @@
 """Mixing documents of overlapping sources to target weights.
 
 Documents that belong to the same set of sources are interchangeable, so the amounts are settled on one row per
-such pattern.  A source that shares no document with others fills its own quota.  For the others, a flow sends words
-from the patterns to the quotas of their sources at the least cost, where each further copy of a pattern costs more
-than the one before.  The last, partial copy of a pattern goes through its documents in the order of a seeded hash
+such pattern.  A flow sends words from the patterns to the quotas of their sources at the least cost, where each further
+copy of a pattern costs more than the one before.  The last, partial copy of a pattern goes through its documents in the order of a seeded hash
 and takes each one that still fits.
 """
 
@@ -12,13 +11,16 @@ from __future__ import annotations
 import json
 from collections import deque
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heatledger.llm.common import packed
+from heatledger.llm.components import connected_components
 from heatledger.sources.tables import read_table, run_dir
 
-#: Most overlapping membership patterns, and most sources, whose amounts are settled on one machine.
-MAX_PATTERNS = 1000
+#: Most sources whose targets are worked out on one machine; more are weighed in Spark, with the same result.
+MAX_SOURCES = 1000
 #: Documents of a pattern, about, that are gone through one by one where its sums reach the amount.
 BORDER_DOCS = 2000
 KEY_BITS, TIE_BITS = 60, 20
@@ -98,7 +100,8 @@ def mix(docs: DataFrame, size: Column, sources: Column, targets: DataFrame, most
     """Adds ``copies`` (int): how often the mix takes each document, from 0 to ``most``.
 
     ``size`` is a document's number of words, ``sources`` the array of the sources it belongs to (null is a source
-    too), ``targets`` (name, target) the words wanted from each source.  Every row of ``docs`` stays; equal rows are
+    too), ``targets`` (name, target) the words wanted from each source; nothing is taken from sources without a target, or from
+    documents without a source.  A column ``copies`` of ``docs`` is replaced.  Every row of ``docs`` stays; equal rows are
     interchangeable and may get different numbers.  The same input and seed give the same mix.  The rows are written once to the
     shared folder, so a lost task can't deal them out anew.
     """
@@ -107,41 +110,44 @@ def mix(docs: DataFrame, size: Column, sources: Column, targets: DataFrame, most
     key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.lit(seed), *docs.columns), 64 - KEY_BITS + TIE_BITS), TIE_BITS).bitwiseOR(
         F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - TIE_BITS)
     )
-    keyed = docs.withColumns({"_size": size, "_pattern": F.to_json(F.array_sort(F.array_distinct(sources))), "_key": key})
+    keyed = packed(docs, size.alias("_size"), F.to_json(F.array_sort(F.array_distinct(sources))).alias("_pattern"), key.alias("_key"))
     keyed.write.parquet(f"{folder}/docs")
     keyed = spark.read.parquet(f"{folder}/docs")
     keyed.groupBy("_pattern").agg(F.sum("_size").alias("size"), F.count("*").alias("docs")).write.parquet(f"{folder}/patterns")
     patterns = spark.read.parquet(f"{folder}/patterns")
     whole = F.when(F.col("size") > 0, F.expr("taken DIV size")).otherwise(0)
-    amounts = patterns.join(_amounts(patterns, targets, most), "_pattern").withColumn("_whole", whole)
+    amounts = patterns.join(_amounts(patterns, targets, most), "_pattern", "left").withColumn("taken", F.coalesce("taken", F.lit(0))).withColumn("_whole", whole)
     amounts.select("_pattern", "docs", "_whole", (F.col("taken") - F.col("_whole") * F.col("size")).alias("left")).write.parquet(f"{folder}/amounts")
     amounts = spark.read.parquet(f"{folder}/amounts")
     amounts.join(_last_copies(keyed, amounts, folder), "_pattern", "left").select("_pattern", "_whole", "_steps").write.parquet(f"{folder}/plan")
     mixed = keyed.join(spark.read.parquet(f"{folder}/plan"), "_pattern")
     extra = F.expr("_size > 0 AND exists(_steps, s -> _key < s.below AND _size <= s.most)")
-    return mixed.select(*docs.columns, (F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int").alias("copies"))
+    own = [F.col(f"row.`{name}`") for name in docs.columns if name != "copies"]
+    return mixed.select(*own, (F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int").alias("copies"))
 
 
 def _amounts(patterns: DataFrame, targets: DataFrame, most: int) -> DataFrame:
-    """Words to take (``taken``) from each of ``patterns`` (_pattern, size)."""
-    spark = patterns.sparkSession
-    listed = patterns.select("_pattern", "size", F.from_json("_pattern", "array<string>").alias("members"))
-    each = listed.select("_pattern", "size", F.size("members").alias("n"), F.explode("members").alias("source"))
-    # A source that only one pattern has, which has no other source.
-    own = each.groupBy("source").agg(F.count("*").alias("patterns"), F.max("n").alias("n"), F.min("_pattern").alias("_pattern"), F.min("size").alias("size")).where("patterns = 1 AND n = 1")
-    quota = F.least(F.col("size") * most, F.rint("target").cast("long"))
-    filled = own.join(targets, F.col("source").eqNullSafe(F.col("name")), "left").select("_pattern", F.coalesce(quota, F.lit(0)).cast("long").alias("taken"))
-    rows = listed.join(own.select("_pattern"), "_pattern", "left_anti").select("_pattern", "size").limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"over {MAX_PATTERNS} different sets of overlapping sources; merge rare sources first")
-    if not rows:
-        return filled
-    sizes = {r["_pattern"]: r["size"] for r in sorted(rows, key=lambda r: r["_pattern"])}
-    members = {p: json.loads(p) for p in sizes}
-    names = spark.createDataFrame([(s,) for s in {s for m in members.values() for s in m}], "source string")
-    wanted = names.join(targets, F.col("source").eqNullSafe(F.col("name"))).select("source", "target").collect()
-    taken = route(sizes, members, {r["source"]: r["target"] for r in wanted}, most)
-    return filled.union(spark.createDataFrame(list(taken.items()), "_pattern string, taken long"))
+    """Words to take (``taken``) from each of ``patterns`` (_pattern, size) that has a source.
+
+    Sources that share documents, directly or in steps, form a group.  Each group is settled by its own flow, in one task;
+    it holds a row per pattern and source, however many documents there are.
+    """
+    members = F.from_json("_pattern", "array<string>")
+    each = patterns.select("_pattern", "size", F.explode(members).alias("source")).withColumn("node", F.xxhash64("source"))
+    shared = patterns.where(F.size(members) > 1).select(F.transform(members, lambda s: F.xxhash64(s)).alias("nodes"))
+    grouped = each.withColumn("root", F.col("node"))
+    if not shared.isEmpty():
+        roots = connected_components(shared.select(F.col("nodes")[0].alias("a"), F.explode("nodes").alias("b")))
+        grouped = each.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    wanted = grouped.join(targets.select("name", "target"), F.col("source").eqNullSafe(F.col("name")), "left")
+
+    def settled(rows: pa.Table) -> pa.Table:
+        quotas = dict(zip(rows["source"].to_pylist(), rows["target"].to_pylist(), strict=True))
+        sizes = dict(sorted(zip(rows["_pattern"].to_pylist(), rows["size"].to_pylist(), strict=True)))
+        taken = route(sizes, {p: json.loads(p) for p in sizes}, {s: quota or 0 for s, quota in quotas.items()}, most)
+        return pa.table({"_pattern": pa.array(taken.keys(), pa.string()), "taken": pa.array(taken.values(), pa.int64())})
+
+    return wanted.select("root", "_pattern", "size", "source", "target").groupBy("root").applyInArrow(settled, "_pattern string, taken long")
 
 
 def _fitting(most: int, left: int, docs: list, end: int) -> tuple[int, list[tuple[int, int]]]:
@@ -194,8 +200,8 @@ def source_targets(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most:
     order = F.col("name").asc_nulls_last()
     sizes.repartitionByRange(order).withColumn("part", F.spark_partition_id()).write.parquet(folder)
     sizes = spark.read.schema("name string, source_size long, part int").parquet(folder)
-    few = {r["name"]: r["source_size"] for r in sizes.limit(MAX_PATTERNS + 1).collect()}
-    if len(few) <= MAX_PATTERNS:
+    few = {r["name"]: r["source_size"] for r in sizes.limit(MAX_SOURCES + 1).collect()}
+    if len(few) <= MAX_SOURCES:
         targets = weighted_targets(few, weights, most)
         return spark.createDataFrame([(s, few[s], targets[s]) for s in few], "name string, source_size long, target double")
     # The same as weighted_targets: each source's number in the order, then caps until no target is above its own.
