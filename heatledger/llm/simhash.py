@@ -16,36 +16,52 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import portions, releasing
+from heatledger.llm.common import packed, portions, releasing, stored, word_lists
 from heatledger.llm.components import connected_components
 from heatledger.sources.tables import read_table, run_dir
 
 SEED = 42
+#: Hashes whose bits are counted at once.
+MOST_HASHES = 200_000
 TILE = pa.schema([("band", pa.int32()), ("tile", pa.int32()), ("data", pa.binary())])
 
 
 def _fingerprints(texts: list[str], shingle: int) -> np.ndarray:
     """One signed 64-bit fingerprint per text; 0 for a text without words."""
+    votes, number = np.zeros((len(texts), 64), np.int64), np.zeros(len(texts), np.int64)
     hashes: list[int] = []
-    counts = []
+    owners: list[tuple[int, int]] = []  # text and first hash of each run
     digest = xxhash.xxh64_intdigest
-    for text in texts:
-        words = text.encode().lower().split()  # ASCII letters and white space
-        joined = b" ".join(words)
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-        starts = np.concatenate([[0], ends[:-1] + 1])[: len(words)]
-        spans = zip(starts.tolist(), ends[shingle - 1 :].tolist(), strict=False) if len(words) > shingle else [(0, len(joined))] * bool(words)
-        before = len(hashes)
-        hashes += [digest(joined[a:b], SEED) for a, b in spans]
-        counts.append(len(hashes) - before)
-    number, filled = np.array(counts), np.flatnonzero(counts)
-    result = np.zeros(len(texts), np.uint64)
-    if len(filled):
-        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8).reshape(-1, 8), axis=1)
-        firsts = (np.cumsum(number) - number)[filled]
-        votes = np.add.reduceat(bits, firsts, axis=0, dtype=np.int32)
-        result[filled] = np.packbits(2 * votes > number[filled, None], axis=1).view(">u8").ravel()
-    return result.view(np.int64)
+
+    def count() -> None:
+        if hashes:
+            bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8).reshape(-1, 8), axis=1)
+            own, firsts = np.array(owners).T
+            np.add.at(votes, own, np.add.reduceat(bits, firsts, axis=0, dtype=np.int64))
+            np.add.at(number, own, np.diff(np.append(firsts, len(hashes))))
+            hashes.clear()
+            owners.clear()
+
+    for i, text in enumerate(texts):
+        rest: list[bytes] = []  # the words that the next shingle begins with
+        short = True
+        for some in word_lists(text.encode().lower()):
+            words = rest + some
+            rest = words[max(0, len(words) - shingle + 1) :]
+            if len(words) >= shingle:
+                short = False
+                joined = b" ".join(words)
+                ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+                starts = np.concatenate([[0], ends[:-1] + 1])
+                owners.append((i, len(hashes)))
+                hashes += [digest(joined[a:b], SEED) for a, b in zip(starts.tolist(), ends[shingle - 1 :].tolist(), strict=False)]
+                if len(hashes) >= MOST_HASHES:
+                    count()
+        if short and rest:
+            owners.append((i, len(hashes)))
+            hashes.append(digest(b" ".join(rest), SEED))
+    count()
+    return np.packbits(2 * votes > number[:, None], axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64)
 
 
 def fingerprint(text: str = "text", shingle: int = 4) -> Column:
@@ -120,11 +136,14 @@ def with_components(hashed: DataFrame, radius: int = 4) -> DataFrame:
     Texts are linked if their fingerprints differ in at most ``radius`` bits.  Rows without a doc_id take part but never
     name a component; one that only such rows form has a null id.
     """
+    folder = run_dir(hashed.sparkSession, "simhash-groups")
     first = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     roots = connected_components(near_links(hashed, radius))
     rooted = first.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    # Written before they are joined, so that Spark can split a large group's rows.
+    rooted = stored(rooted.select("fingerprint", "doc_id", "root"), f"{folder}/rooted")
+    smallest = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), f"{folder}/smallest")
+    named = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), f"{folder}/named")
     return hashed.join(named, "fingerprint")
 
 
@@ -143,11 +162,10 @@ def keep_one_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFra
     where their numbers stay fixed.
     """
     path = run_dir(docs.sparkSession, "simhash")
-    docs.withColumns({"_row": F.monotonically_increasing_id(), "_fingerprint": fingerprint("text", shingle)}).write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
-    grouped = with_components(rows.select(F.col("_row").alias("doc_id"), F.col("_fingerprint").alias("fingerprint")), radius)
-    first = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = stored(packed(docs, F.monotonically_increasing_id().alias("number"), fingerprint("text", shingle).alias("fingerprint")), path)
+    grouped = with_components(rows.select(F.col("number").alias("doc_id"), "fingerprint"), radius)
+    first = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

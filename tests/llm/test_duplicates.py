@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from heatledger.llm import components, repeated_spans, run_index, simhash
+from heatledger.llm.common import word_lists
 
 SCHEMA = "doc_id long, text string, fingerprint string, kept string"
 
@@ -62,6 +63,14 @@ def test_simhash_groups_equal_all_pairs(docs, texts, radius):
     assert Counter(tuple(r) for r in simhash.near_duplicates(docs, radius=radius).collect()) == wanted
 
 
+def test_long_texts_in_slices(monkeypatch):
+    random.seed(1)
+    texts = [_words(3000), "", _words(3), _words(4), "x" * 5000 + " " + _words(700)]
+    monkeypatch.setattr(simhash, "MOST_HASHES", 100)
+    monkeypatch.setattr(simhash, "word_lists", lambda data: word_lists(data, 50))
+    assert [int(p) % 2**64 for p in simhash._fingerprints(texts, 4)] == [_simhash(t) for t in texts]
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     kept = simhash.keep_one_each(docs).collect()
     assert len(kept) == len(_groups([_simhash(t) for t in texts], 4))
