@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import releasing
-from heatledger.sources.tables import read_table
+from heatledger.llm.common import releasing, stored
+from heatledger.sources.tables import read_table, run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Characters that count as symbols.
@@ -89,13 +89,27 @@ def length_stratum() -> Column:
     return sum((F.col("n_words") >= n).cast("int") for n in LENGTH_STRATA)
 
 
-def binomial_tail(rejected: int, good: int, share: float) -> float:
-    """Probability of at most ``rejected`` among ``good`` documents if each is rejected with probability ``share``."""
+def binomial_tail(rejected: int, good: int, share: float, enough: float = 1.0) -> float:
+    """Probability of at most ``rejected`` among ``good`` documents if each is rejected with probability ``share``.
+
+    Terms are added from the largest down.  The sum ends once it is above ``enough`` or no further term changes it, so it takes
+    few steps for any number of documents.
+    """
     if rejected >= good:
         return 1.0
-    k = np.arange(rejected + 1)
-    choose = math.lgamma(good + 1) - np.array([math.lgamma(i + 1) + math.lgamma(good - i + 1) for i in k])
-    return float(min(1.0, np.exp(choose + k * math.log(share) + (good - k) * math.log1p(-share)).sum()))
+    largest = min(rejected, int((good + 1) * share))
+    odds = share / (1 - share)
+    log_term = math.lgamma(good + 1) - math.lgamma(largest + 1) - math.lgamma(good - largest + 1) + largest * math.log(share) + (good - largest) * math.log1p(-share)
+    total = first = math.exp(log_term)
+    for step in (-1, 1):
+        k, term = largest, first
+        while 0 <= k + step <= rejected and total <= enough:
+            term *= k / (good - k + 1) / odds if step < 0 else (good - k) / (k + 1) * odds
+            k += step
+            total += term
+            if term < total * 1e-17:
+                break
+    return min(1.0, total)
 
 
 def select_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float = 0.05, error: float = 0.05) -> dict[tuple[int, str], float]:
@@ -116,7 +130,7 @@ def select_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float =
     for row in rows:
         for rule, cutoffs in CUTOFFS.items():
             for i, cutoff in enumerate(cutoffs):
-                if binomial_tail(row[f"{rule}:{i}"], row["good"], share) > level:
+                if binomial_tail(row[f"{rule}:{i}"], row["good"], share, level) > level:
                     break
                 chosen[row["_stratum"], rule] = cutoff
     return chosen
@@ -137,7 +151,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns doc_id, the five counts, base_failed (under 10 words, or over a fifth of the words in repeated windows)
     and kept (false if base_failed).  Documents that fail the base limits take no part in the holdout.
     """
-    measured = measure(docs.select("doc_id", "text"))
+    # Texts are gone through once; the counts serve the cutoffs and the verdicts.
+    measured = stored(measure(docs.select("doc_id", "text")).drop("text"), run_dir(docs.sparkSession, "quality-rules"))
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     chosen = select_cutoffs(measured.where(~failed), labels)
     judged = apply_cutoffs(measured, chosen).withColumn("base_failed", failed)

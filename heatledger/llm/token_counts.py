@@ -1,4 +1,4 @@
-"""Token counts of whole texts without making any token ids.
+"""Token counts of whole texts without making their token ids; only distinct words are ever encoded.
 
 The model's pieces never hold a space behind another character, so a text falls into pre-tokens (a word and
 the spaces before it) whose counts simply add up.  A task dictionary-encodes the pre-tokens of a block of

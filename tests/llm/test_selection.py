@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import itertools
+import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -32,6 +34,10 @@ def test_binomial_tail_is_exact():
     assert quality_rules.binomial_tail(0, 100, 0.05) == pytest.approx(0.95**100)
     assert quality_rules.binomial_tail(1, 3, 0.5) == pytest.approx(0.5)
     assert quality_rules.binomial_tail(3, 3, 0.5) == 1
+    for rejected, good, share in [(3, 60, 0.05), (10, 60, 0.05), (59, 60, 0.3), (0, 1, 0.9), (40, 1000, 0.05)]:
+        exact = sum(math.comb(good, k) * share**k * (1 - share) ** (good - k) for k in range(rejected + 1))
+        assert quality_rules.binomial_tail(rejected, good, share) == pytest.approx(exact, rel=1e-9)
+    assert 0.4 < quality_rules.binomial_tail(5_000_000, 100_000_000, 0.05) < 0.6
 
 
 def test_proven_cutoffs_spare_good_documents(spark):
@@ -199,3 +205,50 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark):
 def test_texts_stay_if_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some text", None, "s", 9), (2, "12 !", None, "s", 4), (3, None, "xa", "s", 0), (4, "é", None, None, 1)], DOCS)
     assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
+
+
+def _cheapest(sizes: dict, members: dict, targets: dict, copies: int) -> tuple[int, int]:
+    """Most words that reach the quotas, and the least cost of that many, by trying all amounts per pattern and source."""
+    links = [(p, s) for p in sizes for s in members[p]]
+    best = (0, 0)
+    for sent in itertools.product(range(max(targets.values()) + 1), repeat=len(links)):
+        into, out = Counter(), Counter()
+        for (p, s), n in zip(links, sent, strict=True):
+            into[s] += n
+            out[p] += n
+        if all(into[s] <= targets[s] for s in targets) and all(out[p] <= copies * sizes[p] for p in sizes):
+            best = max(best, (sum(sent), -sum(i // sizes[p] for p in sizes for i in range(out[p]))))
+    return best
+
+
+def test_route_is_the_cheapest_of_all_allocations():
+    random.seed(3)
+    for _ in range(60):
+        members = {"x": ["a"], "y": random.choice([["b"], ["a", "b"]]), "z": ["a", "b"]}
+        sizes, targets = {p: random.randint(1, 3) for p in members}, {s: random.randint(0, 4) for s in "ab"}
+        taken = source_mix.route(sizes, members, targets, 3)
+        cost = -sum(i // sizes[p] for p in sizes for i in range(taken[p]))
+        assert (sum(taken.values()), cost) == _cheapest(sizes, members, targets, 3)
+
+
+def test_many_overlapping_sets_of_sources(spark):
+    # 1,100 documents, each with a set of sources of its own: chains of 11 that share a source with the next.
+    rows = [(i, [f"s{i}"] + ([f"s{i + 1}"] if i % 11 < 10 else [])) for i in range(1100)]
+    docs = spark.createDataFrame([*rows, (2000, []), (2001, None)], "copies long, sources array<string>")
+    targets = spark.createDataFrame([(f"s{i}", 2.0) for i in range(1100)], "name string, target double")
+    mixed = source_mix.mix(docs, F.lit(1).cast("long"), F.col("sources"), targets)
+    found = mixed.groupBy(F.size("sources") > 0).agg(F.sum("copies"), F.min("copies"), F.max("copies")).collect()
+    assert sorted(map(tuple, found)) == [(False, 0, 0, 0), (True, 2200, 2, 2)]
+
+
+def test_stages_leave_extra_columns_alone(spark):
+    # Made-up documents whose extra columns have names that the stages use themselves.
+    random.seed(8)
+    names = ["copies", "score", "lang_pred", "_key", "_size", "_pattern", "_row", "_fingerprint", "row", "size", "sources", "kept", "text_key"]
+    rows = [(i, " ".join(random.choices(["ab", "cd", "ef", "gh", "ij", "kl"], k=40)), "xa", f"s{i % 3}", 0, *(f"{name}-{i}" for name in names)) for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {name} string" for name in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, "").cache()
+        assert docs.columns == columns and docs.count()
+    assert all(r[name] == f"{name}-{r['doc_id']}" for r in docs.collect() for name in names)
