@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.llm import byte_bpe, language_id, repeated_spans, simhash, source_mix
+from heatledger.llm.common import packed
 from heatledger.sources.tables import read_table, run_dir
 
 
@@ -24,8 +25,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     model = language_id.fit(docs.where(~language_id.held_out()))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict_language(docs, model).withColumn("lang", F.col("lang_pred"))
-    return found.where(F.col("lang") != language_id.UNDETERMINED).select(*docs.columns)
+    found = language_id.predict_language(packed(docs, "text"), model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,8 +42,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leaves out or repeats documents until the sources have their target weights."""
     sized = docs.select("source", source_mix.word_count().alias("size"))
-    mixed = source_mix.mix(docs, source_mix.word_count(), F.array("source"), source_mix.source_targets(sized))
-    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    whole = packed(docs, source_mix.word_count().alias("size"), F.array("source").alias("sources"))
+    mixed = source_mix.mix(whole, F.col("size"), F.col("sources"), source_mix.source_targets(sized))
+    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
