@@ -11,6 +11,7 @@ own, and the index, which Spark commits, names only the files of attempts that e
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import unicodedata
@@ -37,7 +38,7 @@ BLOCK_IDS = 250_000
 TASK_BYTES = 16 << 20
 INDEX = pa.schema([("part", pa.int64()), ("file", pa.string()), ("at", pa.int64()), ("bytes", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64())])
 #: Size of the table of known words; most of the work is encoding words that aren't in it.
-MEMO_CHARACTERS = 4_000_000
+MEMO_CHARACTERS = 24_000_000
 #: The first character after the Latin letters and combining marks, whose lower case depends on no context.
 LATIN_END = "\u0370"
 #: Byte-level tokenizers spell visible bytes as themselves and the others, in order, as the characters from 256 on.
@@ -86,6 +87,12 @@ class WordTokenizer:
         return [b"".join(map(ids_of, words)) + self.end for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def worker_tokenizer(definition: str, end_id: int) -> WordTokenizer:
+    """The tokenizer of this Python worker, so that its later tasks find the words that earlier ones met."""
+    return WordTokenizer(definition, end_id)
+
+
 def _split_step(definition: dict) -> dict | None:
     """The step that cuts texts into pieces and drops the white space between them, if the tokenizer has one."""
     pre = definition["pre_tokenizer"] or {}
@@ -98,7 +105,7 @@ def _tokenized(text: Column, definition: str, end_id: int, kind: str) -> Column:
     @F.arrow_udf("binary")
     @releasing
     def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenize = WordTokenizer(definition, end_id)
+        tokenize = worker_tokenizer(definition, end_id)
         for batch in batches:
             yield pa.array([np.frombuffer(ids, "<u4").astype(kind).tobytes() for texts in portions(batch) for ids in tokenize(texts)], pa.binary())
 
