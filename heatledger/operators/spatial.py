@@ -124,6 +124,8 @@ def nearest_neighbour_sites(city: DataFrame, initial_cell: float | None = None)
         settled = best.where("_ok").select(*[F.col(c).alias(f"_s_{c}") for c in SITE])
         cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in SITE]
         pending = pending.join(settled, cond, "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
         size *= 2
     out = results[0]
     for r in results[1:]:

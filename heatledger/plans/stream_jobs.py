@@ -20,7 +20,7 @@ from heatledger.sources.merge_table import MergeTable
 from heatledger.sources.tables import read_table, read_table_stream, run_dir
 from heatledger.streaming import aggregates, archive
 from heatledger.streaming.decode import decode_observations
-from heatledger.streaming.sinks import message_source, microbatch_sink
+from heatledger.streaming.sinks import MessageCounter, message_source, microbatch_sink
 
 TOPIC = "weather_messages"
 CITY = "weather_city_name"
@@ -114,8 +114,23 @@ def hourly_temperature_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rain_episodes(spark: SparkSession, root: str) -> DataFrame:
-    """Session windows can merge across micro-batches, so the result is re-emitted whole (complete mode)."""
-    return _single(spark, root, "rain_episodes", aggregates.rain_episodes, [CITY, "episode_start"], output_mode="complete")
+    """Rain episodes per city, kept up to date: a micro-batch writes only the episodes that it begins, extends or joins."""
+    work = run_dir(spark, "rain_episodes")
+    return keep_rain_episodes(read_table_stream(spark, root, TOPIC), work)
+
+
+def keep_rain_episodes(source: DataFrame, work: str) -> DataFrame:
+    """Brings the table of episodes under ``work`` up to date with the messages that ``source`` holds beyond the last run."""
+    spark, table = source.sparkSession, MergeTable(f"{work}/table", [CITY, "episode_start"])
+
+    def change(batch: DataFrame, batch_id: int) -> DataFrame:
+        new = aggregates.rain_episodes(batch)
+        # What earlier batches left: a batch that is done again doesn't count twice.
+        held = table.read(spark, schema=new.schema, upto=2 * batch_id - 1) if batch_id else spark.createDataFrame([], new.schema)
+        return aggregates.changed_episodes(held, new)
+
+    _await(microbatch_sink(aggregates.rainy(decode_observations(source)), table, f"{work}/checkpoint", change=change))
+    return table.read(spark).where("messages > 0")
 
 
 def dedup_weather_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -167,13 +182,18 @@ def stream_pipeline(spark: SparkSession, source: DataFrame, target: str, checkpo
     Every query has its own checkpoint under ``checkpoints``.  A run reads what no earlier run with these folders has
     read, and ends when it has read everything there.  Returns one row per table: table, messages read, rows held.
     """
+    counter = MessageCounter()
+    spark.streams.addListener(counter)
     tables = {name: MergeTable(f"{target}/{name}", keys) for name, (_, keys) in RUNNING.items()}
     queries = {
         name: microbatch_sink(build(decode_observations(source)), tables[name], f"{checkpoints}/{name}") for name, (build, _) in RUNNING.items()
     }
-    for query in queries.values():
-        _await(query)
-    read = {name: sum(progress["numInputRows"] for progress in query.recentProgress) for name, query in queries.items()}
+    try:
+        for query in queries.values():
+            _await(query)
+        read = {name: counter.total(query) for name, query in queries.items()}
+    finally:
+        spark.streams.removeListener(counter)
     return spark.createDataFrame([(n, read[n], tables[n].read(spark).count()) for n in RUNNING], "table string, messages bigint, rows bigint")
 
 
@@ -199,18 +219,12 @@ def stream_aggregates_resume(spark: SparkSession, root: str) -> DataFrame:
     return runs if runs is not None else spark.createDataFrame([], "month string, table string, messages bigint, rows bigint")
 
 
-def latest_reading_upsert(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
-    """Merge the weather readings into a per-city latest-reading table, in several batches.
+def latest_reading_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the weather readings into a table of each city's latest reading.
 
-    The readings are merged in ``batches`` slices of a hash of the row, then
-    the whole table once more; the merge keeps the preferred reading per
-    city, so slicing and re-merging leave the same table.
+    The merge keeps the preferred reading per city, so merging them again, or in parts, leaves the same table.
     """
     work = run_dir(spark, "latest_reading_upsert")
     table = MergeTable(f"{work}/table", [CITY], prefer=weather.reading_preference)
-    readings = read_table(spark, root, "weather_readings")
-    slice_of = F.pmod(F.xxhash64(*[F.col(c) for c in readings.columns]), F.lit(batches))
-    for b in range(batches):
-        table.merge(readings.where(slice_of == b), b)
-    table.merge(readings, batches)
+    table.merge(read_table(spark, root, "weather_readings"), 0)
     return table.read(spark)

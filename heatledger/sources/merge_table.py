@@ -81,9 +81,11 @@ class MergeTable:
         return int(rows[0]["base"]) if rows else 0
 
     def replace(self, df: DataFrame, batch_id: int) -> None:
-        """Make ``df`` alone the whole table: reads begin with this batch's rows, of which there may be none."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={2 * int(batch_id)}")
-        self._set_base(df.sparkSession, 2 * int(batch_id))
+        """Make ``df`` alone the whole table, as a plain Parquet folder; such a table isn't merged into again.
+
+        Replacing it twice with the same batch leaves it as it is, so ``batch_id`` doesn't matter.
+        """
+        df.write.mode("overwrite").parquet(self.path)
 
     def read(self, spark: SparkSession, schema: StructType | None = None, upto: int | None = None) -> DataFrame:
         """The resolved table: one row per key (from stored ids up to ``upto`` when given)."""
@@ -93,6 +95,8 @@ class MergeTable:
             if schema is None:
                 raise
             return spark.createDataFrame([], schema)
+        if BATCH not in log.columns:  # replaced as a whole
+            return log
         cols = [c for c in log.columns if c != BATCH]
         base = self._base(spark)
         if base and (upto is None or base <= upto):

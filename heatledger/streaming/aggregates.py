@@ -8,7 +8,7 @@ keys each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CITY = "weather_city_name"
@@ -61,19 +61,49 @@ def hourly_temperature(obs: DataFrame, length: str = "1 hour") -> DataFrame:
 RAIN_GROUPS = ("Rain", "Drizzle", "Thunderstorm")
 
 
-def rain_episodes(obs: DataFrame, gap: str = "60 minutes") -> DataFrame:
-    """Per city, runs of rainy messages with no gap of ``gap`` or more, as session windows.
+def rainy(obs: DataFrame) -> DataFrame:
+    """Observations of rain: the condition group is rain, drizzle or thunderstorm, or rain fell in the last hour."""
+    rain = (F.col("weather_main").isin(*RAIN_GROUPS)) | (F.col("weather_rain_1h") > 0)
+    return obs.where(F.coalesce(rain, F.lit(False)) & F.col(TS).isNotNull() & F.col(CITY).isNotNull())
 
-    A message is rainy when its condition group is rain, drizzle or
-    thunderstorm, or when it reports rain in the last hour.
+
+def joined_episodes(episodes: DataFrame) -> DataFrame:
+    """Episodes of one city that overlap, as one; what they hold adds up."""
+    by_start = Window.partitionBy(CITY).orderBy("episode_start", "episode_end")
+    reached = F.max("episode_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("episode_start") >= reached, F.lit(True)).cast("int")
+    numbered = episodes.withColumn("_begins", begins).withColumn("_n", F.sum("_begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(CITY, "_n").agg(
+        F.min("episode_start").alias("episode_start"), F.max("episode_end").alias("episode_end"), F.sum("messages").alias("messages"), F.sum("rain_mm").alias("rain_mm")
+    ).drop("_n")
+
+
+def changed_episodes(held: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that bring a table of episodes (``held``) up to date with ``new`` ones, which may extend or join them.
+
+    Only episodes that a new one touches are written again.  One that is now part of an earlier one stays as a row without
+    messages.
+    """
+    spans = new.select(F.col(CITY).alias("_city"), F.col("episode_start").alias("_start"), F.col("episode_end").alias("_end"))
+    meets = (F.col(CITY) == F.col("_city")) & (F.col("episode_start") < F.col("_end")) & (F.col("_start") < F.col("episode_end"))
+    touched = held.where("messages > 0").join(spans, meets, "left_semi")
+    joined = joined_episodes(touched.unionByName(new))
+    gone = touched.join(joined.select(CITY, "episode_start"), [CITY, "episode_start"], "left_anti")
+    return joined.unionByName(gone.withColumns({"messages": F.lit(0).cast("long"), "rain_mm": F.lit(0.0)}))
+
+
+def rain_episodes(obs: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Per city, runs of rainy messages with no gap of ``gap_minutes`` or more, as session windows.
+
+    Session windows also join what lies exactly their gap apart, so theirs is a microsecond shorter.
     """
-    rainy = (F.col("weather_main").isin(*RAIN_GROUPS)) | (F.col("weather_rain_1h") > 0)
-    src = obs.where(F.coalesce(rainy, F.lit(False)) & F.col(TS).isNotNull() & F.col(CITY).isNotNull())
+    gap = f"{gap_minutes * 60 - 1} seconds 999999 microseconds"
+    src = rainy(obs)
     agg = src.groupBy(F.session_window(F.col(TS), gap).alias("s"), CITY).agg(
         F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("weather_rain_1h"), F.lit(0.0)).alias("rain_mm")
     )
     return agg.select(
-        CITY, F.col("s.start").alias("episode_start"), F.col("s.end").alias("episode_end"), "messages", "rain_mm"
+        CITY, F.col("s.start").alias("episode_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("episode_end"), "messages", "rain_mm"
     )
 
 

@@ -66,9 +66,8 @@ def pressure_drop_alerts(messages: DataFrame, lookback_hours: int = 3, min_drop:
         F.col(TS).isNotNull() & F.col(CITY).isNotNull() & F.col("weather_pressure").between(*PRESSURE_RANGE)
     ).select(CITY, TS, F.col("weather_pressure").alias("pressure"), _micros(F.col(TS)).alias("_t"))
     blk = F.floor(F.col("_t") / span)
-    own = obs.withColumn("_blk", blk).withColumn("_own", F.lit(True))
-    ctx = obs.withColumn("_blk", blk + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ctx)
+    places = F.array(F.struct(blk.alias("_blk"), F.lit(True).alias("_own")), F.struct((blk + 1).alias("_blk"), F.lit(False).alias("_own")))
+    both = obs.select("*", F.inline(places))
     w = Window.partitionBy(CITY, "_blk").orderBy("_t").rangeBetween(-span, -1)
     scored = both.withColumn("prior_max", F.max("pressure").over(w)).where(F.col("_own"))
     alerts = scored.where(F.col("prior_max") - F.col("pressure") >= min_drop)

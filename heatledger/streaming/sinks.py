@@ -10,8 +10,12 @@ state, and a replayed micro-batch rewrites the same batch folder.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from heatledger.sources.merge_table import MergeTable
 
@@ -57,9 +61,12 @@ def microbatch_sink(
     processing_time: str | None = None,
     output_mode: str = "update",
     compact_every: int | None = 100,
+    change: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` in update mode, merging each micro-batch into ``table``.
 
+    ``change`` may turn a micro-batch and its number into the rows to be written.
+
     ``mode="upsert"`` merges the changed keys; ``mode="replace"`` overwrites
     the table with the batch's rows only.  ``output_mode="complete"`` (for
     aggregates whose keys can merge, such as session windows) re-emits the
@@ -72,7 +79,7 @@ def microbatch_sink(
     write = table.merge if mode == "upsert" and output_mode == "update" else table.replace
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        write(change(batch, batch_id) if change else batch, batch_id)
         if write == table.merge and compact_every and batch_id > 0 and batch_id % compact_every == 0:
             table.compact(batch.sparkSession, batch_id)
 
@@ -84,3 +91,33 @@ def microbatch_sink(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+class MessageCounter(StreamingQueryListener):
+    """Counts the messages that each query of a session reads, however many micro-batches it takes."""
+
+    def __init__(self) -> None:
+        self.read: Counter[str] = Counter()
+        self.ended: set[str] = set()
+        self.changed = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.read[str(event.progress.runId)] += event.progress.numInputRows
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self.changed:
+            self.ended.add(str(event.runId))
+            self.changed.notify_all()
+
+    def total(self, query: StreamingQuery, timeout: float = 60.0) -> int:
+        """Messages read by a query that has ended; its last reports may still be on their way, and are waited for."""
+        with self.changed:
+            if not self.changed.wait_for(lambda: str(query.runId) in self.ended, timeout):
+                raise RuntimeError("the end of a streaming query wasn't reported")
+        return self.read[str(query.runId)]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
+from heatledger.operators import weather
 from heatledger.plans import stream_jobs
 from heatledger.sources.merge_table import MergeTable
 from heatledger.sources.tables import read_table, read_table_stream
 from heatledger.streaming import aggregates
 from heatledger.streaming.decode import decode_observations
+from heatledger.streaming.sinks import message_source
 from tests.compare import assert_same_rows
 
 
@@ -150,11 +153,50 @@ def test_merge_table_upsert_and_replay(spark):
     assert sorted(table.read(spark).collect(), key=str) == sorted([("a", 3.0), (None, 5.0)], key=str)
 
 
-def test_latest_reading_is_idempotent(spark, odd):
-    got = stream_jobs.latest_reading_upsert(spark, odd)
+def test_latest_reading_in_any_split(spark, odd):
     readings = read_table(spark, odd, "weather_readings")
-    assert got.count() == readings.select("weather_city_name").distinct().count()
-    latest = readings.groupBy("weather_city_name").agg(F.max("weather_dt_iso").alias("m"))
-    joined = got.join(latest, "weather_city_name")
-    assert joined.where(F.col("weather_dt_iso") != F.col("m")).count() == 0
+    best: dict = {}
+    for r in readings.collect():
+        order = (r["weather_dt_iso"], r["weather_temp"], r["weather_humidity"])
+        best[r["weather_city_name"]] = max(order, best.get(r["weather_city_name"], order))
+    order_of = lambda rows: {r["weather_city_name"]: (r["weather_dt_iso"], r["weather_temp"], r["weather_humidity"]) for r in rows}
+    got = stream_jobs.latest_reading_upsert(spark, odd)
+    assert order_of(got.collect()) == best and got.count() == len(best)
     assert got.exceptAll(readings).count() == 0
+    table = MergeTable(tempfile.mkdtemp(prefix="merge-"), ["weather_city_name"], prefer=weather.reading_preference)
+    part = F.pmod(F.xxhash64(*readings.columns), F.lit(3))
+    for number, some in enumerate([readings.where(part == 2), readings.where(part == 0), readings.where(part == 1), readings]):
+        table.merge(some, number)
+    assert sorted(table.read(spark).collect(), key=str) == sorted(got.collect(), key=str)
+
+
+def test_rain_episodes_join_across_micro_batches(spark, odd, tmp_path):
+    messages = read_table(spark, odd, "weather_messages")
+    wanted, last = [], {}
+    for r in sorted(aggregates.rainy(decode_observations(messages)).collect(), key=lambda r: r["weather_dt_iso"]):
+        city, time, hour = r["weather_city_name"], r["weather_dt_iso"], dt.timedelta(hours=1)
+        if city not in last or time >= last[city][2]:  # an hour or more after the message before
+            last[city] = [city, time, time + hour, 0, 0.0]
+            wanted.append(last[city])
+        last[city][2:] = time + hour, last[city][3] + 1, last[city][4] + (r["weather_rain_1h"] or 0)
+    assert_same_rows(stream_jobs.rain_episodes(spark, odd).collect(), wanted, "one run")
+    # Parts without any order, so later ones fill the gaps of earlier ones.
+    for part in range(4):
+        messages.where(F.pmod(F.xxhash64("offset", "partition"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        found = stream_jobs.keep_rain_episodes(message_source(spark, {"format": "files", "path": f"{tmp_path}/topic"}), f"{tmp_path}/work")
+    assert_same_rows(found.collect(), wanted, "episodes")
+    rows = spark.read.parquet(f"{tmp_path}/work/table").groupBy("batch_id").count().collect()
+    assert len(rows) == 4
+
+
+def test_all_messages_count_in_long_runs(spark, odd, tmp_path):
+    messages = read_table(spark, odd, "weather_messages").limit(130)
+    messages.repartition(130).write.parquet(f"{tmp_path}/topic")
+    files = spark.read.parquet(f"{tmp_path}/topic").inputFiles()
+    source = message_source(spark, {"format": "files", "path": f"{tmp_path}/topic", "max_files_per_trigger": -(-len(files) // 3)})
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")  # as if there were very many micro-batches
+    try:
+        runs = stream_jobs.stream_pipeline(spark, source, f"{tmp_path}/tables", f"{tmp_path}/progress").collect()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert {r["messages"] for r in runs} == {130}
