@@ -18,7 +18,6 @@ import unicodedata
 import uuid
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatledger.llm import huffman
-from heatledger.llm.common import Memo, open_store, portions, read_local_file, releasing, stored
+from heatledger.llm.common import open_store, portions, read_local_file, releasing, stored
 from heatledger.sources.tables import read_table, run_dir
 
 #: Ids after which a block ends; a longer document makes a longer block.
@@ -38,7 +37,7 @@ BLOCK_IDS = 250_000
 TASK_BYTES = 16 << 20
 INDEX = pa.schema([("part", pa.int64()), ("file", pa.string()), ("at", pa.int64()), ("bytes", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64())])
 #: Size of the table of known words; most of the work is encoding words that aren't in it.
-MEMO_CHARACTERS = 24_000_000
+KNOWN_WORDS = 800_000
 #: The first character after the Latin letters and combining marks, whose lower case depends on no context.
 LATIN_END = "\u0370"
 #: Byte-level tokenizers spell visible bytes as themselves and the others, in order, as the characters from 256 on.
@@ -47,13 +46,17 @@ BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 HEADER = np.dtype([("docs", "<i8"), ("ids", "<i8"), ("words", "<i8")])
 
 
-class WordTokenizer:
-    """Ids of texts for a tokenizers file that drops white space, from one encoding per distinct word."""
+class WordTokenizer(dict):
+    """Ids of texts for a tokenizers file that drops white space, from one encoding per distinct word.
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    The dictionary holds the ids of the words met so far, as binary numbers of the given kind; it is emptied when it reaches
+    ``KNOWN_WORDS``, so its memory stays bounded.
+    """
+
+    def __init__(self, definition: str, end_id: int, kind: str = "<u4") -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.memo = Memo(self._encode, MEMO_CHARACTERS)
+        self.code, self.end = "H" if kind == "<u2" else "I", np.array([end_id], kind).tobytes()
         parts = json.loads(definition)
         split = _split_step(parts)
         if split is None:
@@ -64,33 +67,30 @@ class WordTokenizer:
         # These steps do little to a word of visible Latin letters and signs, so such words may go to the model at once.
         self.direct = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
 
-    def _encode(self, keys: list[bytes]) -> list[bytes]:
-        words = [key.decode() for key in keys]
-        ids: dict[str, list[int]] = {}
-        others = []
-        tokenize, cut = self.model.tokenize, self.pieces.findall
-        for word in words:
-            if self.direct and word.isprintable() and max(word) < LATIN_END and not ("<" in word and any(a in word for a in self.added)):
-                lower = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
-                pieces = (lower,) if lower.isalpha() else cut(lower)
-                if not word.isascii():
-                    pieces = [piece.encode().decode("latin-1").translate(BYTE_CHARACTERS) for piece in pieces]
-                ids[word] = [token.id for piece in pieces for token in tokenize(piece)]
-            else:
-                others.append(word)
-        ids.update((word, e.ids) for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True))
-        return [array("I", ids[word]).tobytes() for word in words]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]  # at ASCII white space
-        ids_of = self.memo.learn(chain.from_iterable(split))
-        return [b"".join(map(ids_of, words)) + self.end for words in split]
+    def __missing__(self, key: bytes) -> bytes:
+        word = key.decode()
+        plain = word.isascii()
+        if self.direct and word.isprintable() and (plain or max(word) < LATIN_END) and not ("<" in word and any(a in word for a in self.added)):
+            lower = word.lower() if plain else unicodedata.normalize("NFC", word).lower()
+            pieces = (lower,) if lower.isalpha() else self.pieces.findall(lower)
+            if not plain:
+                pieces = [piece.encode().decode("latin-1").translate(BYTE_CHARACTERS) for piece in pieces]
+            ids = [token.id for piece in pieces for token in self.model.tokenize(piece)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[key] = found = array(self.code, ids).tobytes()
+        return found
+
+    def __call__(self, text: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode().split())) + self.end  # at ASCII white space
 
 
 @functools.lru_cache(maxsize=1)
-def worker_tokenizer(definition: str, end_id: int) -> WordTokenizer:
+def worker_tokenizer(definition: str, end_id: int, kind: str) -> WordTokenizer:
     """The tokenizer of this Python worker, so that its later tasks find the words that earlier ones met."""
-    return WordTokenizer(definition, end_id)
+    return WordTokenizer(definition, end_id, kind)
 
 
 def _split_step(definition: dict) -> dict | None:
@@ -105,9 +105,9 @@ def _tokenized(text: Column, definition: str, end_id: int, kind: str) -> Column:
     @F.arrow_udf("binary")
     @releasing
     def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenize = worker_tokenizer(definition, end_id)
+        tokenize = worker_tokenizer(definition, end_id, kind)
         for batch in batches:
-            yield pa.array([np.frombuffer(ids, "<u4").astype(kind).tobytes() for texts in portions(batch) for ids in tokenize(texts)], pa.binary())
+            yield pa.array([tokenize(text) for texts in portions(batch) for text in texts], pa.binary())
 
     return tokenized(text)
 
