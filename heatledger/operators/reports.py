@@ -7,13 +7,17 @@ reports.  Every report is one scan, hash-aggregated with map-side partial
 aggregation; where the classic formulation needs a join or a union of two
 scans, the report uses conditional aggregates or a window over the already
 aggregated rows instead.
+
+All but ``temperature_rank`` also work on :func:`yearly_sums` of cleaned
+tables, which can be kept per batch of new rows and added up: ``rows`` then
+names the column that counts the readings behind each sum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions import century_index, decade_of, drop_last_char, iso_date, signed_coordinate
@@ -29,7 +33,21 @@ def _year_range_prefilter(lo: int, hi: int):
     return (F.col("dt") >= F.lit(f"{lo:04d}")) & (F.col("dt") < F.lit(f"{hi + 1:04d}"))
 
 
-def period_mean(df: DataFrame, keys: Sequence[str], grain: str, value: str = "AverageTemperature", out: str = "AverageTemperature") -> DataFrame:
+def yearly_sums(df: DataFrame, keys: Sequence[str], value: str = "AverageTemperature", rows: str = "rows") -> DataFrame:
+    """Sum of ``value`` and number of rows per ``keys`` and year, with 1 January as ``dt`` (null for rows without a valid date)."""
+    year = F.date_format(F.trunc(iso_date(F.col("dt")), "year"), "yyyy-MM-dd")
+    return df.groupBy(*keys, year.alias("dt")).agg(F.sum(value).alias(value), F.count(F.lit(1)).alias(rows))
+
+
+def _mean(value: Column, rows: str | None, where: Column | None = None) -> Column:
+    """Mean reading, over the rows that meet ``where`` if given; ``value`` holds sums of readings if ``rows`` counts them."""
+    pick = (lambda c: c) if where is None else (lambda c: F.when(where, c))
+    return F.avg(pick(value)) if rows is None else F.sum(pick(value)) / F.sum(pick(F.col(rows)))
+
+
+def period_mean(
+    df: DataFrame, keys: Sequence[str], grain: str, value: str = "AverageTemperature", out: str = "AverageTemperature", rows: str | None = None
+) -> DataFrame:
     """Unweighted mean of ``value`` per period and ``keys``.
 
     ``grain`` is ``"Year"`` (int year), ``"Decade"`` (long, floor(year/10)*10)
@@ -42,24 +60,24 @@ def period_mean(df: DataFrame, keys: Sequence[str], grain: str, value: str = "Av
         "Decade": decade_of(date),
         "Century": century_index(date),
     }[grain]
-    return df.groupBy(period.alias(grain), *[F.col(k) for k in keys]).agg(F.avg(value).alias(out))
+    return df.groupBy(period.alias(grain), *[F.col(k) for k in keys]).agg(_mean(F.col(value), rows).alias(out))
 
 
-def country_decade_mean(country: DataFrame) -> DataFrame:
+def country_decade_mean(country: DataFrame, rows: str | None = None) -> DataFrame:
     """Mean per decade and country, ordered by country then decade (nulls first)."""
-    out = period_mean(country, ["Country"], "Decade")
+    out = period_mean(country, ["Country"], "Decade", rows=rows)
     return out.orderBy(F.col("Country").asc_nulls_first(), F.col("Decade").asc_nulls_first())
 
 
-def country_year_mean(country: DataFrame) -> DataFrame:
+def country_year_mean(country: DataFrame, rows: str | None = None) -> DataFrame:
     """Mean per year and country, ordered by country then year (nulls first)."""
-    out = period_mean(country, ["Country"], "Year")
+    out = period_mean(country, ["Country"], "Year", rows=rows)
     return out.orderBy(F.col("Country").asc_nulls_first(), F.col("Year").asc_nulls_first())
 
 
-def city_decade_mean(city: DataFrame, keys: Sequence[str] = ("City",)) -> DataFrame:
+def city_decade_mean(city: DataFrame, keys: Sequence[str] = ("City",), rows: str | None = None) -> DataFrame:
     """Mean per decade and city name; namesakes in different countries merge unless ``keys`` adds Country."""
-    out = period_mean(city, list(keys), "Decade")
+    out = period_mean(city, list(keys), "Decade", rows=rows)
     return out.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("Decade").asc_nulls_first())
 
 
@@ -68,6 +86,7 @@ def top_warming_countries(
     early: tuple[int, int] = (1913, 1963),
     late: tuple[int, int] = (1963, 2013),
     k: int = 10,
+    rows: str | None = None,
 ) -> DataFrame:
     """Countries whose mean rose most from the ``early`` to the ``late`` period (both inclusive).
 
@@ -83,8 +102,8 @@ def top_warming_countries(
         .withColumn("_y", year)
         .groupBy("Country")
         .agg(
-            F.avg(F.when(F.col("_y").between(*early), t)).alias("AverageTempInFirst50"),
-            F.avg(F.when(F.col("_y").between(*late), t)).alias("AverageTempInSecond50"),
+            _mean(t, rows, F.col("_y").between(*early)).alias("AverageTempInFirst50"),
+            _mean(t, rows, F.col("_y").between(*late)).alias("AverageTempInSecond50"),
         )
         .where(F.col("AverageTempInFirst50").isNotNull() & F.col("AverageTempInSecond50").isNotNull())
         .withColumn("TemperatureDifference", F.col("AverageTempInSecond50") - F.col("AverageTempInFirst50"))
@@ -92,7 +111,7 @@ def top_warming_countries(
     return means.orderBy(F.col("TemperatureDifference").desc(), F.col("Country").asc()).limit(k)
 
 
-def top_city_deviations(city: DataFrame, k: int = 10) -> DataFrame:
+def top_city_deviations(city: DataFrame, k: int = 10, rows: str | None = None) -> DataFrame:
     """Cities furthest above their country's mean of city rows, signed.
 
     Sums and counts per (City, Country) are combined over a window per
@@ -102,7 +121,7 @@ def top_city_deviations(city: DataFrame, k: int = 10) -> DataFrame:
     per_city = (
         city.where(F.col("Country").isNotNull())
         .groupBy("Country", "City")
-        .agg(F.sum("AverageTemperature").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("AverageTemperature").alias("_s"), (F.sum(rows) if rows else F.count(F.lit(1))).alias("_n"))
     )
     w = Window.partitionBy("Country")
     out = per_city.select(
@@ -114,13 +133,13 @@ def top_city_deviations(city: DataFrame, k: int = 10) -> DataFrame:
     return out.orderBy(F.col("TempDifference").desc(), F.col("Country").asc(), F.col("City").asc()).limit(k)
 
 
-def warmest_century(global_: DataFrame, k: int = 1) -> DataFrame:
+def warmest_century(global_: DataFrame, k: int = 1, rows: str | None = None) -> DataFrame:
     """The century (floor(year/100)) with the highest mean land-and-ocean temperature."""
-    means = period_mean(global_, [], "Century", value="LandAndOceanAverageTemperature", out="LandAndOceanAverageTemperature")
+    means = period_mean(global_, [], "Century", value="LandAndOceanAverageTemperature", out="LandAndOceanAverageTemperature", rows=rows)
     return means.orderBy(F.col("LandAndOceanAverageTemperature").desc(), F.col("Century").asc_nulls_first()).limit(k)
 
 
-def hottest_sites_by_hemisphere(city: DataFrame, k: int = 10, signed: bool = False) -> DataFrame:
+def hottest_sites_by_hemisphere(city: DataFrame, k: int = 10, signed: bool = False, rows: str | None = None) -> DataFrame:
     """The ``k`` hottest northern and ``k`` hottest southern sites by mean temperature.
 
     Sites are grouped first and ranked per hemisphere with a row-number filter
@@ -134,7 +153,7 @@ def hottest_sites_by_hemisphere(city: DataFrame, k: int = 10, signed: bool = Fal
         city.withColumn("_h", hemi)
         .where(F.col("_h").isNotNull())
         .groupBy("_h", *site)
-        .agg(F.avg("AverageTemperature").alias("AverageTemperature"))
+        .agg(_mean(F.col("AverageTemperature"), rows).alias("AverageTemperature"))
     )
     w = Window.partitionBy("_h").orderBy(F.col("AverageTemperature").desc(), *[F.col(c).asc_nulls_first() for c in site])
     top = means.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
@@ -148,22 +167,23 @@ def hottest_sites_by_hemisphere(city: DataFrame, k: int = 10, signed: bool = Fal
     )
 
 
-def hottest_years(city: DataFrame, k: int = 10) -> DataFrame:
+def hottest_years(city: DataFrame, k: int = 10, rows: str | None = None) -> DataFrame:
     """The ``k`` years with the highest mean over all city rows; ties go to the earlier year."""
-    means = period_mean(city, [], "Year", out="AverageTempByYear")
+    means = period_mean(city, [], "Year", out="AverageTempByYear", rows=rows)
     return means.orderBy(F.col("AverageTempByYear").desc(), F.col("Year").asc_nulls_first()).limit(k)
 
 
-def country_measurement_counts(country: DataFrame, after_year: int = 1850) -> DataFrame:
+def country_measurement_counts(country: DataFrame, after_year: int = 1850, rows: str | None = None) -> DataFrame:
     """Rows per country in years strictly after ``after_year``.
 
     The count is of the Country column, so a null country forms a row with 0.
     """
     year = F.year(iso_date(F.col("dt")))
+    readings = F.sum(F.when(F.col("Country").isNotNull(), F.col(rows)).otherwise(0)) if rows else F.count("Country")
     return (
         country.where((F.col("dt") >= F.lit(f"{after_year + 1:04d}")) & (year > after_year))
         .groupBy("Country")
-        .agg(F.count("Country").alias("Measurements"))
+        .agg(readings.alias("Measurements"))
     )
 
 
