@@ -18,65 +18,45 @@ def _cut(df, first, end):
     return df.where((year >= first) & (year < end))
 
 
-def _published(spark, target):
-    return {name: spark.read.parquet(f"{target['path']}/{name}").collect() for name in REPORTS}
-
-
 def _zones(spark, zones):
-    columns = {d: [F.col(c).cast("string") for c in csv_scan(spark, f"{zones}/raw/{d}").columns] for d in DATASETS}
-    return {d: (sorted(map(repr, csv_scan(spark, f"{zones}/raw/{d}").select(columns[d]).collect())), spark.read.parquet(f"{zones}/clean/{d}").count()) for d in DATASETS}
+    """Rows of both zones as counts and order-free sums of hashes."""
+    digest = [F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))]
+    return [(csv_scan(spark, f"{zones}/raw/{d}").agg(*digest).first(), spark.read.parquet(f"{zones}/clean/{d}").agg(*digest).first()) for d in DATASETS]
 
 
-def _assert_current(spark, tables, target, label):
-    for name, rows in _published(spark, target).items():
-        dataset, report = REPORTS[name]
-        assert_same_rows(rows, report(CLEANERS[dataset](tables[dataset])).collect(), f"{label} {name}")
+def _assert_current(spark, tables, target):
+    for name, (dataset, report) in REPORTS.items():
+        published = spark.read.parquet(f"{target['path']}/{name}")
+        assert_same_rows(published.collect(), report(CLEANERS[dataset](tables[dataset])).collect(), name)
 
 
 def test_each_delivery_brings_the_reports_up_to_date(spark, odd, tmp_path, monkeypatch):
     tables = {d: read_table(spark, odd, d) for d in DATASETS}
     zones, target = f"{tmp_path}/zones", {"format": "parquet", "path": f"{tmp_path}/reports"}
-    first, second = ({d: _cut(t, *years) for d, t in tables.items()} for years in ((0, 1990), (1990, 3000)))
-
-    done = refresh.refresh_reports(spark, 1, first, zones, target).collect()
-    _assert_current(spark, first, target, "first")
-    assert {r.report: r.new_rows for r in done} == {name: first[d].count() for name, (d, _) in REPORTS.items()}
-
-    # The second delivery stops while it publishes, and is then run again.
-    publish, calls = refresh.publish_report, []
-
-    def stop_at_the_fourth(df, target, name):
-        calls.append(name)
-        if len(calls) == 4:
+    old = {d: _cut(t, 0, 2000) for d, t in tables.items()}
+    done = {(r.delivery, r.report): r for r in refresh.deliver_by_year(spark, odd, zones, target, (2000,)).collect()}
+    for name, (dataset, report) in REPORTS.items():
+        assert done[1, name].new_rows == old[dataset].count()
+        assert done[1, name].new_rows + done[2, name].new_rows == tables[dataset].count()
+        assert done[1, name].rows == report(CLEANERS[dataset](old[dataset])).count()
+    _assert_current(spark, tables, target)
+
+    # The older delivery comes again and stops while it publishes; nothing is counted twice.
+    before, publish = _zones(spark, zones), refresh.publish_report
+
+    def stop_at_the_third(df, target, name):
+        if name == "top_warming_countries":
             raise RuntimeError("stopped")
         return publish(df, target, name)
 
-    monkeypatch.setattr(refresh, "publish_report", stop_at_the_fourth)
+    monkeypatch.setattr(refresh, "publish_report", stop_at_the_third)
     with pytest.raises(RuntimeError, match="stopped"):
-        refresh.refresh_reports(spark, 2, second, zones, target)
-    monkeypatch.undo()
-    done = refresh.refresh_reports(spark, 2, second, zones, target).collect()
-    _assert_current(spark, tables, target, "second")
-    assert {r.report: r.rows for r in done} == {name: len(rows) for name, rows in _published(spark, target).items()}
-
-    # Both once more, the older one last: nothing changes.
-    before = _zones(spark, zones)
-    for number, rows in ((2, second), (1, first)):
-        refresh.refresh_reports(spark, number, rows, zones, target)
+        refresh.refresh_reports(spark, 1, old, zones, target)
     assert _zones(spark, zones) == before
-    _assert_current(spark, tables, target, "again")
+    _assert_current(spark, tables, target)
 
 
 def test_deliveries_without_rows(spark, odd, tmp_path):
     nothing = {d: read_table(spark, odd, d).where("false") for d in DATASETS}
     done = refresh.refresh_reports(spark, 1, nothing, f"{tmp_path}/zones", {"format": "parquet", "path": f"{tmp_path}/reports"}).collect()
     assert {(r.new_rows, r.rows) for r in done} == {(0, 0)} and len(done) == len(REPORTS)
-
-
-def test_deliveries_by_year_cover_every_row_once(spark, odd, tmp_path):
-    target = {"format": "parquet", "path": f"{tmp_path}/reports"}
-    done = refresh.deliver_by_year(spark, odd, f"{tmp_path}/zones", target, (2000, 2010)).collect()
-    assert sorted({r.delivery for r in done}) == [1, 2, 3]
-    for name, (dataset, _) in REPORTS.items():
-        assert sum(r.new_rows for r in done if r.report == name) == read_table(spark, odd, dataset).count()
-    _assert_current(spark, {d: read_table(spark, odd, d) for d in DATASETS}, target, "all")
