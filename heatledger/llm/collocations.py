@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import open_store, portions, releasing, stored, word_lists
+from heatledger.llm.common import brief_shuffles, open_store, portions, releasing, stored, word_lists
 from heatledger.llm.phrase_index import DEPTH, Phrases, extend, single_words, transform
 from heatledger.sources.tables import read_table, run_dir
 
@@ -282,15 +282,16 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
     sizes = stored(each.groupBy(F.col("s.langs").alias("lang")).agg(F.sum("s.n_words").alias("n")), f"{folder}/sizes")
     n_shards, ranges = max(1, shards.count()), math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / RANGE_PHRASES)
     shards = shards.select("shard", F.array().cast("array<string>").alias("levels"))
-    for words in range(1, DEPTH + 1):
-        # A stated number of partitions: rows are few and small, but each stands for a shard's work.
-        blocks = shards.repartition(n_shards, "shard").mapInArrow(_counts(texts if words == 1 else files, words, ranges), "shard string, range int, keys binary, counts binary")
-        totals = blocks.groupBy("range").applyInArrow(_add_up(least), "shard string, range int, n int, kept binary, totals binary, named binary")
-        totals = stored(totals, f"{folder}/totals-{words}").unionByName(shards, allowMissingColumns=True)
-        kept = totals.repartition(n_shards, "shard").groupBy("shard").applyInArrow(_keep(files, words, texts), "shard string, levels array<string>")
-        shards = stored(kept, f"{folder}/shards-{words}")
-        if words == 1:
-            store.delete_dir(f"{path}/texts")
+    with brief_shuffles(spark):
+        for words in range(1, DEPTH + 1):
+            # A stated number of partitions: rows are few and small, but each stands for a shard's work.
+            blocks = shards.repartition(n_shards, "shard").mapInArrow(_counts(texts if words == 1 else files, words, ranges), "shard string, range int, keys binary, counts binary")
+            totals = blocks.groupBy("range").applyInArrow(_add_up(least), "shard string, range int, n int, kept binary, totals binary, named binary")
+            totals = stored(totals, f"{folder}/totals-{words}").unionByName(shards, allowMissingColumns=True)
+            kept = totals.repartition(n_shards, "shard").groupBy("shard").applyInArrow(_keep(files, words, texts), "shard string, levels array<string>")
+            shards = stored(kept, f"{folder}/shards-{words}")
+            if words == 1:
+                store.delete_dir(f"{path}/texts")
     return shards.repartition(n_shards, "shard").mapInArrow(_report(files), "lang string, phrase string, a long, cuts array<struct<l: long, r: long>>"), sizes
 
 

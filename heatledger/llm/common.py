@@ -6,11 +6,12 @@ import ctypes
 import functools
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _WHITE = re.compile(rb"[\x20\x09-\x0D]")
@@ -79,6 +80,21 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this, Spark deletes the shuffle files of a query when it ends.
+
+    Otherwise they stay until the JVM collects its garbage.  For jobs that write each step to a table and go on from there.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def releasing(task: Callable[..., Iterator[Any]]) -> Callable[..., Iterator[Any]]:
     """A task function that gives its memory back to the machine when it ends.
 
