@@ -25,12 +25,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatledger.llm.common import brief_shuffles, open_store, portions, releasing, stored, word_lists
+from heatledger.llm.common import brief_shuffles, open_store, portions, release, releasing, stored, word_lists
 from heatledger.llm.phrase_index import DEPTH, Phrases, extend, single_words, transform
 from heatledger.sources.tables import read_table, run_dir
 
 #: Words after which a shard ends, at the end of a piece, and phrases, about, that are added up in one task.
-SHARD_WORDS, RANGE_PHRASES = 1_000_000, 4_000_000
+SHARD_WORDS, RANGE_PHRASES = 1_000_000, 2_000_000
 #: Language of documents that have none.
 UNDETERMINED = "und"
 #: Stands between pieces of text; no UTF-8 text holds this byte.
@@ -186,17 +186,20 @@ def _add_up(least: int) -> Callable[[pa.Table], pa.Table]:
         parts = [np.frombuffer(keys.as_buffer(), np.uint64) for keys in table["keys"]]
         keys, counts = np.concatenate(parts), np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table["counts"]])
         order = np.argsort(keys)
-        new = np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]])
-        begin = np.flatnonzero(new)
+        keys = keys[order]
+        begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         total, named = np.empty(len(keys), np.int64), np.zeros(len(keys), bool)
-        total[order] = np.add.reduceat(counts[order].astype(np.int64), begin)[np.cumsum(new) - 1]
+        total[order] = np.repeat(np.add.reduceat(counts[order], begin, dtype=np.int64), np.diff(begin, append=len(keys)))
         named[order[begin]] = True
+        del keys, counts, order, begin
         ends = np.cumsum([len(part) for part in parts])[:-1]
         rows = []
         for sums, names in zip(np.split(total, ends), np.split(named, ends), strict=True):
             kept = sums >= least
             rows.append((len(sums), np.packbits(kept).tobytes(), sums[kept].tobytes(), np.packbits(names[kept]).tobytes()))
         n, *packed = zip(*rows, strict=True)
+        del total, named
+        release()
         return pa.table([table["shard"], table["range"], pa.array(n, pa.int32()), *map(pa.array, packed)], ["shard", "range", "n", "kept", "totals", "named"])
 
     return totals
@@ -221,7 +224,10 @@ def _keep(folder: str, words: int, texts: str) -> Callable[[pa.Table], pa.Table]
             level = Index.read(folder, shard, levels).longer().take(frequent)
         level.total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(row["totals"], np.int64) for row in rows)])
         level.named = np.concatenate([np.zeros(0, bool), *(bits(row["named"], len(row["totals"]) // 8) for row in rows)])
-        return pa.table({"shard": [shard], "levels": [[*levels, _write(folder, level.arrays())]]})
+        added = _write(folder, level.arrays())
+        del level, rows, frequent
+        release()
+        return pa.table({"shard": [shard], "levels": [[*levels, added]]})
 
     return kept
 

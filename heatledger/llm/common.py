@@ -95,6 +95,13 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def release() -> None:
+    """Gives freed memory of this Python process back to the machine."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+        trim(0)
+
+
 def releasing(task: Callable[..., Iterator[Any]]) -> Callable[..., Iterator[Any]]:
     """A task function that gives its memory back to the machine when it ends.
 
@@ -104,9 +111,7 @@ def releasing(task: Callable[..., Iterator[Any]]) -> Callable[..., Iterator[Any]
     @functools.wraps(task)
     def run(batches: Iterator[Any]) -> Iterator[Any]:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
-            trim(0)
+        release()
 
     return run
 
