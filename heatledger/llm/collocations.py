@@ -42,20 +42,31 @@ _TO_BREAK = bytes.maketrans(_PIECE_ENDS, BREAK * len(_PIECE_ENDS))
 FIELDS = len(fields(Phrases))
 
 
+def _planes(values: np.ndarray) -> np.ndarray:
+    """The bytes of numbers, all lowest ones first: small numbers then have long runs of zeros, which compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy()
+
+
+def _numbers(planes: pa.Buffer | np.ndarray, dtype: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
 def _write(path: str, arrays: list[np.ndarray]) -> str:
     """Writes arrays to a new file in a folder; returns its name."""
     store, folder = open_store(path)
     name = uuid.uuid4().hex
     with store.open_output_stream(f"{folder}/{name}", compression="zstd") as file:
         for values in arrays:
-            np.lib.format.write_array(file, values, allow_pickle=False)
+            for part in (np.array(values.dtype.str), _planes(values)):
+                np.lib.format.write_array(file, part, allow_pickle=False)
     return name
 
 
 def _read(path: str, name: str, n: int) -> list[np.ndarray]:
     store, folder = open_store(path)
     with store.open_input_stream(f"{folder}/{name}", compression="zstd") as file:
-        return [np.lib.format.read_array(file, allow_pickle=False) for _ in range(n)]
+        read = lambda: np.lib.format.read_array(file, allow_pickle=False)
+        return [_numbers(planes, np.dtype(str(kind))) for kind, planes in ((read(), read()) for _ in range(n))]
 
 
 def _packed(values: list[bytes]) -> np.ndarray:
@@ -173,7 +184,8 @@ def _counts(folder: str, words: int, ranges: int) -> Callable[[Iterator[pa.Recor
                 ends = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
                 for number in np.flatnonzero(np.diff(ends)).tolist():
                     own = slice(ends[number], ends[number + 1])
-                    columns = [pa.array([shard]), pa.array([number], pa.int32()), pa.array([keys[own].tobytes()]), pa.array([sizes[own].astype(np.uint32).tobytes()])]
+                    gaps = np.diff(keys[own], prepend=np.uint64(0))
+                    columns = [pa.array([shard]), pa.array([number], pa.int32()), pa.array([_planes(gaps).tobytes()]), pa.array([_planes(sizes[own].astype(np.uint32)).tobytes()])]
                     yield pa.RecordBatch.from_arrays(columns, ["shard", "range", "keys", "counts"])
 
     return counted
@@ -183,8 +195,8 @@ def _add_up(least: int) -> Callable[[pa.Table], pa.Table]:
     """A function that tells the shards which of their phrases occur ``least`` times in all, from the blocks of one range."""
 
     def totals(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(keys.as_buffer(), np.uint64) for keys in table["keys"]]
-        keys, counts = np.concatenate(parts), np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table["counts"]])
+        parts = [np.cumsum(_numbers(gaps.as_buffer(), np.uint64)) for gaps in table["keys"]]
+        keys, counts = np.concatenate(parts), np.concatenate([_numbers(c.as_buffer(), np.uint32) for c in table["counts"]])
         order = np.argsort(keys)
         keys = keys[order]
         begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
