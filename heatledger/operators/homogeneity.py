@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatledger.functions import month_index
 from heatledger.operators.climate import T, plausible_rows
-from heatledger.operators.sites import SITE
+from heatledger.operators.sites import MONTHS, SITE, month_columns, total
 from heatledger.sources.tables import ensure_checkpoint_dir
 
 #: Years that a series needs for a test, and the statistic above which a break counts as certain.
@@ -21,13 +20,14 @@ MIN_YEARS, CERTAIN = 20, 10.0
 
 def yearly_departures(city: DataFrame, country: DataFrame) -> DataFrame:
     """Mean departure of each site from its country per year (``d``), without the site's usual gap in each calendar month."""
-    month = month_index(F.col("date"))
-    own = plausible_rows(city).groupBy(*SITE, month.alias("mi")).agg(F.avg(T).alias("own"))
-    wide = plausible_rows(country).groupBy("Country", month.alias("mi")).agg(F.avg(T).alias("wide"))
-    gaps = own.join(wide, ["Country", "mi"]).select(*SITE, "mi", (F.col("own") - F.col("wide")).alias("gap"))
-    usual = F.avg("gap").over(Window.partitionBy(*SITE, F.pmod("mi", F.lit(12))))
-    departures = gaps.withColumn("d", F.col("gap") - usual)
-    return departures.groupBy(*SITE, F.floor(F.col("mi") / 12).cast("int").alias("year")).agg(F.avg("d").alias("d"))
+    year = F.year("date").alias("year")
+    own = plausible_rows(city).groupBy(*SITE, year).agg(*month_columns("own", F.avg))
+    wide = plausible_rows(country).groupBy("Country", year).agg(*month_columns("wide", F.avg))
+    gaps = own.join(wide, ["Country", "year"]).select(*SITE, "year", *[(F.col(f"own{k}") - F.col(f"wide{k}")).alias(f"gap{k}") for k in MONTHS])
+    site = Window.partitionBy(*SITE)
+    departures = gaps.select(*SITE, "year", *[(F.col(f"gap{k}") - F.avg(f"gap{k}").over(site)).alias(f"d{k}") for k in MONTHS])
+    months = total(F.col(f"d{k}").isNotNull().cast("int") for k in MONTHS)
+    return departures.where(months > 0).select(*SITE, "year", (total(F.col(f"d{k}") for k in MONTHS) / months).alias("d"))
 
 
 def largest_breaks(yearly: DataFrame, keys: list[str]) -> DataFrame:
