@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.operators import homogeneity
+from heatledger.operators import homogeneity, sites
 
 YEARS = range(1941, 1991)
 MONTHS = 12 * len(YEARS)
@@ -41,6 +41,14 @@ def series(spark):
     return city, spark.range(0, MONTHS, 1, 1).select(dt.alias("dt"), (month % 5).cast("string").alias("AverageTemperature"), F.lit("K").alias("Country"))
 
 
+@pytest.mark.parametrize("analysis", [sites.site_anomaly_by_year])
+def test_site_analyses_shuffle_years(whole_plans, series, analysis):
+    city, _ = series
+    gaps = city.where("dt NOT LIKE '1960%'")
+    sent = _shuffled(analysis(gaps))
+    assert sent < 4 * MONTHS / 3
+
+
 @pytest.mark.parametrize("analysis", [homogeneity.yearly_departures])
 def test_breaks_shuffle_years(whole_plans, series, analysis):
     assert _shuffled(analysis(*series)) < 4 * MONTHS / 3
