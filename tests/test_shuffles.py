@@ -49,6 +49,6 @@ def test_site_analyses_shuffle_years(whole_plans, series, analysis):
     assert sent < 4 * MONTHS / 3
 
 
-@pytest.mark.parametrize("analysis", [homogeneity.yearly_departures])
+@pytest.mark.parametrize("analysis", [homogeneity.yearly_departures, homogeneity.site_series_breaks])
 def test_breaks_shuffle_years(whole_plans, series, analysis):
     assert _shuffled(analysis(*series)) < 4 * MONTHS / 3
