@@ -21,11 +21,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatledger.functions import haversine_km, month_from_index, month_index, signed_coordinate
-from heatledger.operators.climate import T, plausible_rows
+from heatledger.functions import haversine_km, month_from_index, signed_coordinate
+from heatledger.operators.climate import plausible_rows
+from heatledger.operators.sites import MONTHS, SITE, month_columns
 from heatledger.sources.tables import ensure_checkpoint_dir
 
-SITE = ["City", "Country", "Latitude", "Longitude"]
 NB = [f"nb_{c}" for c in SITE]
 _EPS = 1e-12
 
@@ -53,14 +53,16 @@ def gridded_land_anomaly(city: DataFrame, degrees: int = 5, base: tuple[int, int
     a single one elsewhere.  Returns dt (first day of the month), land_anomaly, cells and sites.
     """
     lat, lon = signed_coordinate(F.col("Latitude"), "N", "S"), signed_coordinate(F.col("Longitude"), "E", "W")
-    rows = plausible_rows(city, require_country=False).withColumns({"lat": lat, "lon": lon}).where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
-    monthly = rows.groupBy(*SITE, "lat", "lon", month_index(F.col("date")).alias("mi")).agg(F.avg(T).alias("value"))
-    in_base = F.floor(F.col("mi") / 12).between(*base)
-    normal = F.avg(F.when(in_base, F.col("value"))).over(Window.partitionBy(*SITE, F.pmod("mi", F.lit(12))))
+    yearly = plausible_rows(city, require_country=False).groupBy(*SITE, F.year("date").alias("year")).agg(*month_columns("value", F.avg))
+    placed = yearly.withColumns({"lat": lat, "lon": lon}).where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+    site, in_base = Window.partitionBy(*SITE), F.col("year").between(*base)
+    departures = {k: F.col(f"value{k}") - F.avg(F.when(in_base, F.col(f"value{k}"))).over(site) for k in MONTHS}
     row = F.floor(F.least(F.col("lat"), F.lit(90 - degrees / 2)) / degrees)
     column = F.floor(F.when(F.col("lon") == 180, -180).otherwise(F.col("lon")) / degrees)
-    anomalies = monthly.withColumn("anomaly", F.col("value") - normal).where("anomaly IS NOT NULL")
-    cells = anomalies.groupBy("mi", row.alias("row"), column.alias("column")).agg(F.avg("anomaly").alias("anomaly"), F.count("*").alias("sites"))
+    years = placed.select("year", row.alias("row"), column.alias("column"), *[d.alias(f"anomaly{k}") for k, d in departures.items()])
+    yearly_cells = years.groupBy("year", "row", "column").agg(*[f(f"anomaly{k}").alias(f"{name}{k}") for name, f in (("mean", F.avg), ("sites", F.count)) for k in MONTHS])
+    months = F.array(*[F.struct((F.col("year") * 12 + (k - 1)).alias("mi"), F.col(f"mean{k}").alias("anomaly"), F.col(f"sites{k}").alias("sites")) for k in MONTHS])
+    cells = yearly_cells.select("row", F.inline(months)).where("sites > 0")
     area = F.cos(F.radians((F.col("row") + 0.5) * degrees))
     index = cells.groupBy("mi").agg((F.sum(F.col("anomaly") * area) / F.sum(area)).alias("land_anomaly"), F.count("*").alias("cells"), F.sum("sites").alias("sites"))
     return index.select(F.date_format(month_from_index(F.col("mi")), "yyyy-MM-dd").alias("dt"), "land_anomaly", "cells", "sites")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.operators import homogeneity, sites
+from heatledger.operators import homogeneity, sites, spatial
 
 YEARS = range(1941, 1991)
 MONTHS = 12 * len(YEARS)
@@ -41,7 +41,7 @@ def series(spark):
     return city, spark.range(0, MONTHS, 1, 1).select(dt.alias("dt"), (month % 5).cast("string").alias("AverageTemperature"), F.lit("K").alias("Country"))
 
 
-@pytest.mark.parametrize("analysis", [sites.site_anomaly_by_year, sites.record_high_months_per_site, sites.fill_missing_months])
+@pytest.mark.parametrize("analysis", [sites.site_anomaly_by_year, sites.record_high_months_per_site, sites.fill_missing_months, spatial.gridded_land_anomaly])
 def test_site_analyses_shuffle_years(whole_plans, series, analysis):
     city, _ = series
     gaps = city.where("dt NOT LIKE '1960%'")
