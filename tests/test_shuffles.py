@@ -41,7 +41,7 @@ def series(spark):
     return city, spark.range(0, MONTHS, 1, 1).select(dt.alias("dt"), (month % 5).cast("string").alias("AverageTemperature"), F.lit("K").alias("Country"))
 
 
-@pytest.mark.parametrize("analysis", [sites.site_anomaly_by_year, sites.record_high_months_per_site, sites.fill_missing_months, spatial.gridded_land_anomaly, sites.city_year_mean, sites.longest_gap_per_site])
+@pytest.mark.parametrize("analysis", [sites.site_anomaly_by_year, sites.record_high_months_per_site, sites.fill_missing_months, spatial.gridded_land_anomaly, sites.city_year_mean, sites.longest_gap_per_site, sites.site_extremes])
 def test_site_analyses_shuffle_years(whole_plans, series, analysis):
     city, _ = series
     gaps = city.where("dt NOT LIKE '1960%'")
