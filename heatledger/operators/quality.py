@@ -6,7 +6,7 @@ key it inspects; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions import is_numeral, numeral
@@ -57,12 +57,13 @@ def validate_site_coordinates(city: DataFrame) -> DataFrame:
 
 
 def duplicate_city_readings(city: DataFrame) -> DataFrame:
-    """Site-months recorded more than once, with the number of distinct temperature texts."""
-    return (
-        city.groupBy(*SITE, "dt")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("AverageTemperature").alias("temperatures"))
-        .where(F.col("rows") >= 2)
-    )
+    """Site-months recorded more than once, with the number of distinct temperature texts.
+
+    Most site-months are recorded once: they are dropped before the texts are compared.
+    """
+    month = [*SITE, "dt"]
+    repeated = city.select(*month, "AverageTemperature").withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy(*month))).where("rows >= 2")
+    return repeated.groupBy(*month, "rows").agg(F.countDistinct("AverageTemperature").alias("temperatures"))
 
 
 def conflicting_weather_readings(readings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.operators import homogeneity, sites, spatial
+from heatledger.operators import homogeneity, quality, sites, spatial
 
 YEARS = range(1941, 1991)
 MONTHS = 12 * len(YEARS)
@@ -52,3 +52,8 @@ def test_site_analyses_shuffle_years(whole_plans, series, analysis):
 @pytest.mark.parametrize("analysis", [homogeneity.yearly_departures, homogeneity.site_series_breaks])
 def test_breaks_shuffle_years(whole_plans, series, analysis):
     assert _shuffled(analysis(*series)) < 4 * MONTHS / 3
+
+
+def test_duplicates_are_shuffled_once(whole_plans, series):
+    city, _ = series
+    assert _shuffled(quality.duplicate_city_readings(city.union(city.limit(3)))) <= 4 * MONTHS + 10
