@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.operators import homogeneity, quality, sites, spatial
+from heatledger.operators import homogeneity, learning, quality, sites, spatial
 
 YEARS = range(1941, 1991)
 MONTHS = 12 * len(YEARS)
@@ -41,7 +41,10 @@ def series(spark):
     return city, spark.range(0, MONTHS, 1, 1).select(dt.alias("dt"), (month % 5).cast("string").alias("AverageTemperature"), F.lit("K").alias("Country"))
 
 
-@pytest.mark.parametrize("analysis", [sites.site_anomaly_by_year, sites.record_high_months_per_site, sites.fill_missing_months, spatial.gridded_land_anomaly, sites.city_year_mean, sites.longest_gap_per_site, sites.site_extremes])
+@pytest.mark.parametrize("analysis", [
+    sites.city_year_mean, sites.site_anomaly_by_year, sites.record_high_months_per_site, sites.site_extremes,
+    sites.longest_gap_per_site, sites.fill_missing_months, spatial.gridded_land_anomaly,
+])
 def test_site_analyses_shuffle_years(whole_plans, series, analysis):
     city, _ = series
     gaps = city.where("dt NOT LIKE '1960%'")
@@ -57,3 +60,10 @@ def test_breaks_shuffle_years(whole_plans, series, analysis):
 def test_duplicates_are_shuffled_once(whole_plans, series):
     city, _ = series
     assert _shuffled(quality.duplicate_city_readings(city.union(city.limit(3)))) <= 4 * MONTHS + 10
+
+
+def test_training_rows_are_dealt_out(spark, whole_plans):
+    columns = {c: F.col("id").cast("double") for c in learning.CONDITION_FEATURES}
+    readings = spark.range(0, 400, 1, 1).withColumns(columns | {"weather_main": F.lit("Rain"), "weather_city_name": F.lit("C"), "weather_dt_iso": F.timestamp_seconds("id")})
+    rows = learning.condition_rows(readings).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 400 and max(r["count"] for r in rows) < 200
