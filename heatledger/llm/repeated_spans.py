@@ -263,10 +263,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", whole_characters: bool =
     """
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
-    def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [_without(t, s, whole_characters) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)]
-        kept, n_removed, n_spans = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())], ["kept", "n_removed", "n_spans"])
+    @releasing
+    def removed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            rows = [_without(t.as_py(), s.as_py(), whole_characters) for t, s in zip(texts, spans, strict=True)]
+            kept, n_removed, n_spans = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
     key = F.xxhash64(F.col(text))
     spans = repeated_strings(docs.select(key.alias("text_key"), F.col(text).alias("text")), run_dir(docs.sparkSession, "repeated-spans"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -150,6 +151,17 @@ def test_run_index_equals_a_count_of_all_strings():
         assert run_index.repeated_starts(texts, length).tolist() == wanted
 
 
+def test_run_index_takes_little_memory():
+    random.seed(5)
+    words = [_words(1) for _ in range(3000)]
+    texts = [" ".join(random.choices(words, k=60)).encode() for _ in range(1500)]
+    tracemalloc.start()
+    run_index.repeated_starts(texts, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 70 * sum(map(len, texts))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(empty).count() == 0
