@@ -47,7 +47,7 @@ def _planes(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy()
 
 
-def _numbers(planes: pa.Buffer | np.ndarray, dtype: np.dtype | type) -> np.ndarray:
+def _numbers(planes: pa.Buffer | np.ndarray | bytes, dtype: np.dtype | type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
 
 
@@ -77,6 +77,14 @@ def _unpacked(values: np.ndarray) -> list[bytes]:
     return values.tobytes().split(BREAK)
 
 
+def _by_frequency(size: np.ndarray) -> np.ndarray:
+    """0 and the numbers of a shard's words, most frequent first: transforms are stored as places in this list.
+
+    Most places are small, so they take less room than the numbers, which follow the words' keys.
+    """
+    return np.append(0, np.argsort(-size.astype(np.int64), kind="stable") + 1).astype(np.int32)
+
+
 class _Words:
     """Words of a shard as numbers, each language with its own; 0 stands between pieces."""
 
@@ -149,7 +157,9 @@ class Index:
     def read(cls, folder: str, shard: str, levels: list[str]) -> Index:
         """The index in the files named ``shard`` and ``levels``, one for each length of phrases."""
         forward, backward, *names = _read(folder, shard, 5)
-        return cls([forward, backward], names, [Phrases(*_read(folder, level, FIELDS)) for level in levels])
+        known = [Phrases(*_read(folder, level, FIELDS)) for level in levels]
+        words = _by_frequency(known[0].size)
+        return cls([words[forward], words[backward]], names, known)
 
     @classmethod
     def of_words(cls, folder: str, shard: str, frequent: np.ndarray) -> Index:
@@ -208,7 +218,7 @@ def _add_up(least: int) -> Callable[[pa.Table], pa.Table]:
         rows = []
         for sums, names in zip(np.split(total, ends), np.split(named, ends), strict=True):
             kept = sums >= least
-            rows.append((len(sums), np.packbits(kept).tobytes(), sums[kept].tobytes(), np.packbits(names[kept]).tobytes()))
+            rows.append((len(sums), np.packbits(kept).tobytes(), _planes(sums[kept]).tobytes(), np.packbits(names[kept]).tobytes()))
         n, *packed = zip(*rows, strict=True)
         del total, named
         release()
@@ -231,10 +241,12 @@ def _keep(folder: str, words: int, texts: str) -> Callable[[pa.Table], pa.Table]
         frequent = np.flatnonzero(np.concatenate([np.zeros(0, bool), *(bits(row["kept"], row["n"]) for row in rows)]))
         if words == 1:
             known = Index.of_words(texts, shard, frequent)
-            shard, level = _write(folder, [*known.transforms, *known.names]), known.levels[0]
+            level = known.levels[0]
+            place = np.argsort(_by_frequency(level.size)).astype(np.int32)
+            shard = _write(folder, [*(place[t] for t in known.transforms), *known.names])
         else:
             level = Index.read(folder, shard, levels).longer().take(frequent)
-        level.total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(row["totals"], np.int64) for row in rows)])
+        level.total = np.concatenate([np.zeros(0, np.int64), *(_numbers(row["totals"], np.int64) for row in rows)])
         level.named = np.concatenate([np.zeros(0, bool), *(bits(row["named"], len(row["totals"]) // 8) for row in rows)])
         added = _write(folder, level.arrays())
         del level, rows, frequent

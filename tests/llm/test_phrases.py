@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from heatledger.llm import collocations, lexical_search, shingle_sketch
@@ -63,6 +65,24 @@ def test_collocations_equal_plain_counts(docs, rows, least, top):
     assert len(found) == len(set(found)) > 20
 
 
+def test_stored_transforms_take_little_room(tmp_path):
+    # Made-up words; a few are frequent and most are rare, as in any language.
+    random.seed(4)
+    held = collocations._Words()
+    held.add("en", [b"w%d" % random.paretovariate(0.7) for _ in range(60_000)] + [collocations.BREAK])
+    arrays = held.arrays()
+    shard, n = collocations._write(str(tmp_path), arrays), len(arrays[1])
+    all_of_them, totals = np.packbits(np.ones(n, bool)).tobytes(), np.full(n, 100).tobytes()
+    rows = [{"shard": shard, "range": None, "levels": []}, {"shard": shard, "range": 0, "n": n, "kept": all_of_them, "totals": totals, "named": all_of_them}]
+    schema = pa.schema([("shard", pa.string()), ("range", pa.int32()), ("levels", pa.list_(pa.string())), ("n", pa.int32()), *[(c, pa.binary()) for c in ("kept", "totals", "named")]])
+    (index,) = collocations._keep(str(tmp_path), 1, str(tmp_path))(pa.Table.from_pylist(rows, schema)).to_pylist()
+    transforms = collocations._read(str(tmp_path), index["shard"], 2)
+    stored = collocations._write(str(tmp_path), transforms)
+    assert (tmp_path / stored).stat().st_size < 0.73 * 2 * 60_000
+    known = collocations.Index.read(str(tmp_path), index["shard"], index["levels"])
+    assert np.bincount(known.transforms[0])[1:].tolist() == known.levels[0].size.tolist()
+
+
 def test_search_equals_scoring_everything(spark, docs, rows):
     term = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     queries = [(i, t) for i, (_, t, *_) in enumerate(rows[:140:7])] + [(50, None), (51, ""), (52, "nowhere"), (None, "the 3 3 3 wörd")]
