@@ -1,9 +1,11 @@
 """Skew-safe numbering of rows within groups.
 
 ``row_number()`` over ``Window.partitionBy(key)`` sends every row of a key to
-one task, which fails when one key holds a large share of the data.  Rows that
-tie on (key, order value) are interchangeable in the output, so the ranks can
-be computed on the distinct (key, value) pairs with their multiplicities and
+one task.  That is the cheapest way for keys of ordinary size: one shuffle, one
+sort that can spill.  It fails when one key holds a large share of the data, so
+keys of more than :data:`GROUP_ROWS` rows are numbered by counts.  Rows that tie
+on (key, order value) are interchangeable in the output, so their ranks can be
+computed on the distinct (key, value) pairs with their multiplicities and
 expanded back into one row per input row afterwards:
 
 1. ``groupBy(key, value).count()`` - partial aggregation before the shuffle,
@@ -17,12 +19,15 @@ expanded back into one row per input row afterwards:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows one generated array may hold.
 EXPAND_CHUNK = 65536
+# Largest number of rows of one key that a single task sorts.
+GROUP_ROWS = 1_000_000
 
 
 def expand_counts(df: DataFrame, count_col: str, first_col: str, out_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -46,15 +51,30 @@ def expand_counts(df: DataFrame, count_col: str, first_col: str, out_col: str, c
     return out.drop("_chunk", "_lo", "_hi", count_col, first_col)
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Column | str, order_name: str, rank_name: str) -> DataFrame:
+def rank_within(
+    df: DataFrame, keys: Sequence[str], order: Column | str, order_name: str, rank_name: str, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """Number the rows of each ``keys`` group 1..n ascending by ``order``.
 
     Output has ``keys``, ``order_name`` and ``rank_name`` (int).  Tied values get
     consecutive numbers; which tied input row gets which number is immaterial,
-    as tied rows are equal in every output column.
+    as tied rows are equal in every output column.  Groups of more than
+    ``group_rows`` rows are numbered by counts.
     """
     order_col = F.col(order) if isinstance(order, str) else order
-    counts = df.groupBy(*[F.col(k) for k in keys], order_col.alias(order_name)).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.select(*keys, order_col.alias(order_name))
+    # At most one key per ``group_rows`` rows of input, so the list is small.
+    large = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).count().where(F.col("count") > group_rows).drop("count")
+    is_large = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    ascending = Window.partitionBy(*keys).orderBy(F.col(order_name).asc_nulls_first())
+    numbered = rows.join(F.broadcast(large), is_large, "left_anti").withColumn(rank_name, F.row_number().over(ascending))
+    counted = _rank_by_counts(rows.join(F.broadcast(large), is_large, "left_semi"), keys, order_name, rank_name)
+    return numbered.unionByName(counted)
+
+
+def _rank_by_counts(rows: DataFrame, keys: Sequence[str], order_name: str, rank_name: str) -> DataFrame:
+    """:func:`rank_within` for groups too large for one task."""
+    counts = rows.groupBy(*keys, order_name).agg(F.count(F.lit(1)).alias("_n"))
     running = (
         Window.partitionBy(*keys)
         .orderBy(F.col(order_name).asc_nulls_first())

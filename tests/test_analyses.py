@@ -151,6 +151,17 @@ def test_rank_expansion_survives_huge_ties(spark):
     assert ranked[53] == ("Y", 2.0, 1)
 
 
+def test_large_and_small_groups_are_ranked_alike(spark):
+    # Made-up readings: a large city, a small one and one without a name, with ties and a missing value.
+    rows = [("X", float(i % 5)) for i in range(40)] + [("Y", 2.0), ("Y", None), ("Y", 2.0)] + [(None, float(-i)) for i in range(12)]
+    df = spark.createDataFrame(rows, "City string, t double")
+    order = lambda r: (r[0] or "", r[1] is not None, r[1] or 0.0)
+    want = [(c, t, sum(r[0] == c for r in sorted(rows, key=order)[: i + 1])) for i, (c, t) in enumerate(sorted(rows, key=order))]
+    for group_rows in (1, 10, 1000):
+        got = [tuple(r) for r in rank_within(df, ["City"], "t", "t", "rank", group_rows=group_rows).collect()]
+        assert sorted(got, key=lambda r: (r[0] or "", r[2])) == want
+
+
 def test_rank_text_orders_by_bytes(spark):
     # Made-up temperatures from the classic text-ordering example.
     df = spark.createDataFrame([("C", t) for t in ["9.5", "10.25", "-1.5", "-12.0", "2.0"]], "City string, AverageTemperature string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.operators import homogeneity, learning, quality, sites, spatial
+from heatledger.operators import homogeneity, learning, quality, reports, sites, spatial
 
 YEARS = range(1941, 1991)
 MONTHS = 12 * len(YEARS)
@@ -13,10 +13,15 @@ MONTHS = 12 * len(YEARS)
 
 def _shuffled(df) -> int:
     """Rows that the exchanges of ``df`` write while it is collected."""
+    return _counted(df, "shuffleRecordsWritten")
+
+
+def _counted(df, name: str, operator: str = "") -> int:
+    """Sum of the metric ``name`` over the steps of ``df``, or those called ``operator``, while it is collected."""
     df.collect()
 
     def rows(node) -> int:
-        metric = node.metrics().get("shuffleRecordsWritten")
+        metric = node.metrics().get(name if operator in node.nodeName() else "")
         children = node.children()
         return (metric.get().value() if metric.isDefined() else 0) + sum(rows(children.apply(i)) for i in range(children.size()))
 
@@ -62,6 +67,15 @@ def test_duplicates_are_shuffled_once(whole_plans, series):
     assert _shuffled(quality.duplicate_city_readings(city.union(city.limit(3)))) <= 4 * MONTHS + 10
 
 
+@pytest.fixture
+def distinct_readings(spark):
+    return spark.range(0, 2000, 1, 1).select((F.col("id") % 4).cast("string").alias("City"), F.col("id").cast("double").alias("AverageTemperature"))
+
+
+def test_ranking_keeps_no_table_of_all_readings_in_memory(whole_plans, distinct_readings):
+    assert _counted(reports.temperature_rank(distinct_readings), "numOutputRows", "HashAggregate") <= 20
+
+
 def test_training_rows_are_dealt_out(spark, whole_plans):
     columns = {c: F.col("id").cast("double") for c in learning.CONDITION_FEATURES}
     readings = spark.range(0, 400, 1, 1).withColumns(columns | {"weather_main": F.lit("Rain"), "weather_city_name": F.lit("C"), "weather_dt_iso": F.timestamp_seconds("id")})
