@@ -35,7 +35,7 @@ def _year_range_prefilter(lo: int, hi: int):
 
 def yearly_sums(df: DataFrame, keys: Sequence[str], value: str = "AverageTemperature", rows: str = "rows") -> DataFrame:
     """Sum of ``value`` and number of rows per ``keys`` and year, with 1 January as ``dt`` (null for rows without a valid date)."""
-    year = F.date_format(F.trunc(iso_date(F.col("dt")), "year"), "yyyy-MM-dd")
+    year = F.when(iso_date(F.col("dt")).isNotNull(), F.concat(F.substring("dt", 1, 4), F.lit("-01-01")))
     return df.groupBy(*keys, year.alias("dt")).agg(F.sum(value).alias(value), F.count(F.lit(1)).alias(rows))
 
 

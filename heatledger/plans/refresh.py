@@ -70,7 +70,10 @@ def deliver_by_year(spark: SparkSession, root: str, zones: str, target: dict, st
     bounds = [None, *starts, None]
     out = None
     for number, (first, end) in enumerate(zip(bounds, bounds[1:]), start=1):
-        due = (F.lit(True) if first is None else year >= first) & (F.lit(True) if end is None else year < end)
+        due = F.lit(True) if end is None else year < end
+        if first is not None:
+            # The text comparison is implied; it lets the reader skip row groups, and most dates go unparsed.
+            due = (F.col("dt") >= F.lit(f"{first:04d}")) & (year >= first) & due
         done = refresh_reports(spark, number, {d: read_table(spark, root, d).where(due) for d in DATASETS}, zones, target)
         out = done if out is None else out.unionByName(done)
     return out

@@ -72,6 +72,10 @@ def distinct_readings(spark):
     return spark.range(0, 2000, 1, 1).select((F.col("id") % 4).cast("string").alias("City"), F.col("id").cast("double").alias("AverageTemperature"))
 
 
+def test_ranked_readings_are_shuffled_once(whole_plans, distinct_readings):
+    assert _shuffled(reports.temperature_rank(distinct_readings)) <= 2000 + 20
+
+
 def test_ranking_keeps_no_table_of_all_readings_in_memory(whole_plans, distinct_readings):
     assert _counted(reports.temperature_rank(distinct_readings), "numOutputRows", "HashAggregate") <= 20
 
